@@ -34,3 +34,91 @@ def late_arrivals(readings: DataFrame, late_after_s: int = 60) -> DataFrame:
         F.count(F.when(F.col("_delay") > late_after_s, 1)).alias("late"),
         F.count(F.when(F.col("_delay") < 0, 1)).alias("future"),
         F.max("_delay").alias("max_delay_s"))
+
+
+def idle_aware_progress(readings: DataFrame, idle_ms: int = 5000,
+                        rows_per_chunk: int = 250_000) -> DataFrame:
+    """Event-time progress over all feeds, ignoring feeds idle for ``idle_ms`` of processing time.
+
+    At each reading ``r`` (seq order): a feed's maximum is the largest event
+    time (``ts * 1000``) among its readings up to ``r``; the feed is active
+    if one of those readings arrived less than ``idle_ms`` before ``r`` (the
+    reading's own feed always is). The candidate is the smallest maximum over
+    active feeds minus 1, and ``watermark_ms`` is the largest candidate so
+    far. Returns ``seq``, ``source``, ``active_sources``, ``watermark_ms``.
+
+    The input is scanned in seq-range chunks. The per-feed state entering a
+    chunk (maximum event time, last arrival) comes from a fold over the
+    chunk-by-feed table; each chunk then runs a vectorised pass over its rows.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    from tidewater.operators.ordered import CHUNK, KEY, OrderedScan
+
+    rows = readings.select("seq", "source", (F.col("ts").cast("long") * 1000).alias("_et"),
+                           F.unix_micros("arrival_time").alias("_arr"))
+    scan = OrderedScan(rows, [], ["seq"], distinct_on="seq", rows_per_chunk=rows_per_chunk)
+    per_feed = scan.rows.groupBy(CHUNK, "source").agg(F.max("_et").alias("_et"), F.max("_arr").alias("_arr"))
+    state_schema = T.StructType([
+        T.StructField(CHUNK, T.LongType()), T.StructField("_feeds", T.ArrayType(T.StringType())),
+        T.StructField("_feed_et", T.ArrayType(T.LongType())), T.StructField("_feed_arr", T.ArrayType(T.LongType()))])
+
+    def entering_state(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(CHUNK)
+        state: dict[str, tuple[int, int]] = {}
+        out = []
+        for chunk, group in pdf.groupby(CHUNK, sort=True):
+            feeds = sorted(state)
+            out.append((chunk, feeds, [state[f][0] for f in feeds], [state[f][1] for f in feeds]))
+            for f, et, arr in zip(group["source"], group["_et"], group["_arr"]):
+                old = state.get(f)
+                state[f] = (int(et), int(arr)) if old is None else (max(old[0], int(et)), max(old[1], int(arr)))
+        return pd.DataFrame(out, columns=[CHUNK, "_feeds", "_feed_et", "_feed_arr"])
+
+    entering = per_feed.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
+        lambda pdf: entering_state(pdf.drop(columns=["_all"])), state_schema)
+    seeded = scan.rows.join(entering, CHUNK, "left")
+    idle_us = idle_ms * 1000
+    out_schema = T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("source", T.StringType()),
+        T.StructField(CHUNK, T.LongType()), T.StructField("active_sources", T.IntegerType()),
+        T.StructField("_candidate", T.LongType())])
+
+    def chunk_pass(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("seq")
+        seed_feeds = list(pdf["_feeds"].iloc[0]) if pdf["_feeds"].iloc[0] is not None else []
+        seed_et = list(pdf["_feed_et"].iloc[0]) if seed_feeds else []
+        seed_arr = list(pdf["_feed_arr"].iloc[0]) if seed_feeds else []
+        feeds = sorted(set(seed_feeds) | set(pdf["source"].dropna().unique()))
+        src = pdf["source"].to_numpy()
+        et = pdf["_et"].to_numpy(dtype=np.int64)
+        arr = pdf["_arr"].to_numpy(dtype=np.int64)
+        lowest = np.iinfo(np.int64).min
+        max_et = np.full((len(feeds), len(pdf)), lowest, dtype=np.int64)
+        last_arr = np.full((len(feeds), len(pdf)), lowest, dtype=np.int64)
+        for i, f in enumerate(feeds):
+            mine = src == f
+            start_et = lowest
+            start_arr = lowest
+            if f in seed_feeds:
+                j = seed_feeds.index(f)
+                start_et, start_arr = int(seed_et[j]), int(seed_arr[j])
+            max_et[i] = np.maximum(np.maximum.accumulate(np.where(mine, et, lowest)), start_et)
+            last_arr[i] = np.maximum(np.maximum.accumulate(np.where(mine, arr, lowest)), start_arr)
+        seen = last_arr != lowest
+        active = seen & ((arr[None, :] - last_arr) < idle_us)
+        candidate = np.where(active, max_et, np.iinfo(np.int64).max).min(axis=0) - 1
+        return pd.DataFrame({"seq": pdf["seq"].to_numpy(), "source": src, CHUNK: pdf[CHUNK].to_numpy(),
+                             "active_sources": active.sum(axis=0).astype(np.int32), "_candidate": candidate})
+
+    passed = seeded.groupBy(KEY, CHUNK).applyInPandas(chunk_pass, out_schema)
+    chunk_max = passed.groupBy(CHUNK).agg(F.max("_candidate").alias("_cmax"))
+    before = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = chunk_max.select(CHUNK, F.max("_cmax").over(before).alias("_prior"))
+    within = Window.partitionBy(CHUNK).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return passed.join(prior, CHUNK, "left").select(
+        "seq", "source", "active_sources",
+        F.greatest(F.col("_prior"), F.max("_candidate").over(within)).alias("watermark_ms"))

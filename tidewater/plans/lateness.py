@@ -46,3 +46,13 @@ def watermark_periodic_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowed_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that fire on time and re-fire for each reading up to 5 s late."""
     return lateness.firings_with_lateness(lateness.audit(_raw(spark, data_dir), delay_ms=3000, lateness_ms=5000))
+
+
+def idle_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time progress across feeds, ignoring feeds silent for 5 s of processing time."""
+    from tidewater.operators.feeds import idle_aware_progress
+    from tidewater.session import ship_package
+
+    ship_package(spark)
+    df = raw_readings(spark, data_dir, keep_null_vc=True).select("seq", "source", "ts", "arrival_time")
+    return idle_aware_progress(df, idle_ms=5000)
