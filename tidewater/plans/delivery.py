@@ -149,7 +149,8 @@ def bulk_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     spark = prepare(spark)
     out = _out(spark, "bulk_file_sink", out_dir)
     src = stream_table(spark, _path(data_dir, "gauge_readings")).dropDuplicates(["seq"]).drop("source")
-    q = files.write_bucketed_columnar(src, F.timestamp_seconds("ts"), f"{out}/files", f"{out}/_checkpoint")
+    q = files.write_bucketed_columnar(src, F.timestamp_seconds("ts"), f"{out}/files", f"{out}/_checkpoint",
+                                      spread=F.col("seq"))
     finish(q)
     return spark.read.schema(
         "seq BIGINT, sensor_id STRING, ts BIGINT, vc INT, arrival_time TIMESTAMP, bucket STRING"

@@ -39,8 +39,17 @@ def read_bucketed_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_bucketed_columnar(df: DataFrame, time: Column, path: str, checkpoint: str, fmt: str = "parquet",
-                            available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
-    """Stream rows into hourly ``bucket=`` folders of a columnar format."""
+                            available_now: bool = True, interval: str = "10 seconds",
+                            writers_per_bucket: int = 2, spread: Column | None = None) -> StreamingQuery:
+    """Stream rows into hourly ``bucket=`` folders of a columnar format.
+
+    Rows are hash-partitioned by bucket and ``spread`` modulo
+    ``writers_per_bucket`` (default: a hash of all columns), so each
+    micro-batch writes at most that many files per hour folder while a busy
+    hour is still written by several tasks.
+    """
     out = df.withColumn("bucket", hour_bucket(time))
+    salt = F.pmod(spread if spread is not None else F.hash(*df.columns), F.lit(writers_per_bucket))
+    out = out.repartition("bucket", salt)
     return (out.writeStream.format(fmt).partitionBy("bucket").option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(available_now, interval)).start(path))
