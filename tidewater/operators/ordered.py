@@ -14,7 +14,10 @@ Cost, per scan:
   with more than ``rows_per_chunk`` rows are kept, so that table has fewer
   than ``N / rows_per_chunk`` rows and is broadcast;
 * one shuffle of the rows on ``(key, chunk)``; copies of a row share key and
-  chunk, so de-duplication rides on the same shuffle;
+  chunk, so de-duplication rides on the same shuffle. The shuffled rows are
+  persisted (memory, spilling to disk) because the carried quantities and the
+  final window both read them, and their column sets differ, so Spark could
+  not otherwise reuse the exchange; a lost block is recomputed from lineage;
 * per carried quantity, an aggregate on the existing partitioning, a window
   over the chunk table (one row per chunk) and a sort-merge join back that
   reuses the rows' partitioning.
@@ -28,6 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -55,7 +59,7 @@ class OrderedScan:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  position: str | Column | None = None, distinct_on: str | None = None,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, persist: bool = True):
         self.keys = list(keys)
         self.order = list(order)
         pos = _col(position if position is not None else self.order[0]).cast("long")
@@ -77,7 +81,11 @@ class OrderedScan:
         )
         if distinct_on is not None:
             rows = rows.dropDuplicates([KEY, CHUNK, distinct_on])
-        self.rows = rows
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
+
+    def release(self) -> None:
+        """Drop the persisted rows once the results have been written."""
+        self.rows.unpersist()
 
     # Window specifications -------------------------------------------------
 

@@ -258,13 +258,21 @@ def _merge_top(current: list[int], values, k: int) -> list[int]:
 def running_top_k(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS,
                   distinct_on: str | None = "seq",
                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """After each reading, its key's ``k`` largest levels so far, descending, duplicates kept."""
+    """After each reading, its key's ``k`` largest levels so far, descending, duplicates kept.
+
+    Keys that span several chunks get a seed per chunk (the top ``k`` of all
+    earlier chunks) from a fold over their chunk table; then every partition,
+    sorted by key, chunk and seq, streams once through a pandas loop that
+    carries ``k`` values and restarts from the seed at each chunk's first row.
+    """
     scan = _scan(readings.select("seq", *keys, "vc"), keys, distinct_on, rows_per_chunk)
     top_w = Window.partitionBy(KEY, CHUNK).orderBy(F.col("vc").desc())
     chunk_top = (
         scan.rows.withColumn("_r", F.row_number().over(top_w)).where(F.col("_r") <= k)
         .groupBy(KEY, CHUNK).agg(F.collect_list("vc").alias("_top"))
     )
+    multi = (chunk_top.withColumn("_chunks", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
+             .where(F.col("_chunks") > 1).drop("_chunks"))
     seed_schema = T.StructType([T.StructField(KEY, scan.rows.schema[KEY].dataType),
                                 T.StructField(CHUNK, T.LongType()),
                                 T.StructField("_seed", T.ArrayType(T.IntegerType()))])
@@ -278,24 +286,27 @@ def running_top_k(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS,
             current = _merge_top(current, list(top), k)
         return pd.DataFrame({KEY: pdf[KEY].values, CHUNK: pdf[CHUNK].values, "_seed": out})
 
-    seeded = chunk_top.groupBy(KEY).applyInPandas(seeds, seed_schema)
-    rows = scan.attach(seeded)
+    seeded = multi.groupBy(KEY).applyInPandas(seeds, seed_schema)
+    first = F.row_number().over(scan.window()) == 1
+    rows = scan.attach(seeded).withColumn("_first", first).sortWithinPartitions(KEY, CHUNK, "seq")
     out_fields = [T.StructField("seq", T.LongType())]
     out_fields += [T.StructField(c, readings.schema[c].dataType) for c in keys]
     out_fields += [T.StructField("vc", T.IntegerType()), T.StructField(f"top{k}", T.ArrayType(T.IntegerType()))]
     out_schema = T.StructType(out_fields)
+    cols = ["seq", *keys, "vc"]
 
-    def scan_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("seq")
-        seed = pdf["_seed"].iloc[0]
-        current = [] if seed is None else [int(x) for x in seed]
-        tops = []
-        for v in pdf["vc"].tolist():
-            if len(current) < k or v > current[-1]:
-                current = _merge_top(current, [v], k)
-            tops.append(list(current))
-        res = pdf[["seq", *keys, "vc"]].copy()
-        res[f"top{k}"] = tops
-        return res
-
-    return rows.groupBy(KEY, CHUNK).applyInPandas(scan_chunk, out_schema)
+    def scan_batches(batches):
+        current: list[int] = []
+        for pdf in batches:
+            tops = []
+            for v, is_first, seed in zip(pdf["vc"].tolist(), pdf["_first"].tolist(), pdf["_seed"].tolist()):
+                if is_first:
+                    current = [] if seed is None else [int(x) for x in seed]
+                if len(current) < k or v > current[-1]:
+                    current = _merge_top(current, [v], k)
+                tops.append(current)
+            res = pdf[cols].copy()
+            res[f"top{k}"] = tops
+            yield res
+
+    return rows.select(*cols, "_first", "_seed").mapInPandas(scan_batches, out_schema)
