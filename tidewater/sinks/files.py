@@ -25,9 +25,14 @@ def hour_bucket(time: Column) -> Column:
 
 def write_bucketed_text(df: DataFrame, line: Column, time: Column, path: str, checkpoint: str,
                         available_now: bool = True, interval: str = "10 seconds",
-                        max_records_per_file: int = 100_000) -> StreamingQuery:
-    """Stream text lines into ``bucket=<yyyy-MM-dd HH>`` folders."""
+                        max_records_per_file: int = 100_000, writers_per_bucket: int = 2) -> StreamingQuery:
+    """Stream text lines into ``bucket=<yyyy-MM-dd HH>`` folders.
+
+    As for columnar folders, each micro-batch writes at most
+    ``writers_per_bucket`` files per hour folder.
+    """
     out = df.select(line.alias("value"), hour_bucket(time).alias("bucket"))
+    out = out.repartition("bucket", F.pmod(F.hash("value"), F.lit(writers_per_bucket)))
     return (out.writeStream.format("text").partitionBy("bucket").option("checkpointLocation", checkpoint)
             .option("maxRecordsPerFile", max_records_per_file)
             .trigger(**trigger_args(available_now, interval)).start(path))
