@@ -41,3 +41,59 @@ def test_deduplicated_table_after_replays(spark):
     finish(deduplicate_stream(spark, files, out))
     seqs = sorted(r.seq for r in spark.read.parquet(f"{out}/table").collect())
     assert seqs == list(range(1, 9))
+
+
+def _land_all(spark, src, parts):
+    for i, rows in enumerate(parts):
+        _land(spark, src, f"part{i}", rows)
+
+
+def test_jump_alert_stream_equals_batch(spark):
+    from tidewater.operators.running import jump_alerts
+    from tidewater.streaming.keyed import jump_alert_stream
+
+    root = tempfile.mkdtemp(prefix="tw-jump-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    os.makedirs(src)
+    _land_all(spark, src, [KEYED[:3], KEYED[3:6] + KEYED[1:2], KEYED[6:]])
+    finish(jump_alert_stream(spark, f"{src}/*/*.parquet", out, max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/table").select("seq", "previous_vc").collect())
+    batch = spark.createDataFrame(reading_rows(KEYED), READING_SCHEMA)
+    want = sorted(tuple(r) for r in jump_alerts(batch).select("seq", "previous_vc").collect())
+    assert got == want == [(2, 0), (4, 15), (7, 26), (8, 3)]
+
+
+def test_threshold_alert_stream_uses_updates_stream(spark):
+    from tidewater.streaming.keyed import threshold_alert_stream, update_stream
+
+    root = tempfile.mkdtemp(prefix="tw-thr-")
+    src, ups, out = (os.path.join(root, p) for p in ("src", "ups", "out"))
+    os.makedirs(src)
+    spark.createDataFrame([(1, 2, 20), (2, 5, 26), (2, 5, 26)], "update_id BIGINT, seq BIGINT, threshold INT") \
+        .coalesce(1).write.parquet(f"{ups}/a")
+    finish(update_stream(spark, f"{ups}/*/*.parquet", out))
+    _land_all(spark, src, [KEYED[:4], KEYED[4:]])
+    finish(threshold_alert_stream(spark, f"{src}/*/*.parquet", out, max_files_per_trigger=1))
+    got = sorted((r.seq, r.threshold) for r in spark.read.parquet(f"{out}/alerts").collect())
+    assert got == [(1, 0), (2, 0), (4, 20), (8, 26)]
+
+
+def test_lateness_stream_matches_per_record_rule(spark):
+    from tidewater.operators import lateness
+    from tidewater.streaming.keyed import readings_stream
+    from tidewater.streaming.lateness import lateness_stream, tagged_rows, too_late_rows
+
+    ts = [1, 4, 7, 8, 2, 12, 3, 13, 4, 9]
+    rows = [(i + 1, "k", t, 1) for i, t in enumerate(ts)]
+    root = tempfile.mkdtemp(prefix="tw-late-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    os.makedirs(src)
+    _land_all(spark, src, [rows[:3], rows[3:7], rows[7:]])
+    stream = readings_stream(spark, f"{src}/*/*.parquet", max_files_per_trigger=1)
+    finish(lateness_stream(spark, stream, out, 3000, 5000))
+    batch = lateness.audit(spark.createDataFrame(reading_rows(rows), READING_SCHEMA), 3000, 5000)
+    want = sorted((r.seq, r.watermark_ms, r.status) for r in batch.collect())
+    kept = [(r.seq, r.watermark_ms, r.status) for r in tagged_rows(spark, out).collect()]
+    late = [(r.seq, r.watermark_ms, r.status) for r in too_late_rows(spark, out).collect()]
+    assert sorted(kept + late) == want
+    assert [s for s, _, _ in late] == [9]

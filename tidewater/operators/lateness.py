@@ -32,17 +32,21 @@ def window_bounds_ms(event_ms: Column, size_ms: int) -> tuple[Column, Column]:
 
 
 def audit(readings: DataFrame, delay_ms: int = 3000, lateness_ms: int = 5000, window_ms: int = 5000,
-          distinct_on: str | None = "seq", rows_per_chunk: int = GLOBAL_ROWS_PER_CHUNK) -> DataFrame:
+          distinct_on: str | None = "seq", rows_per_chunk: int = GLOBAL_ROWS_PER_CHUNK,
+          seen_ms: int | None = None) -> DataFrame:
     """Tag each reading with its watermark and window status.
 
     Adds ``event_ms``, ``window_start_ms``, ``window_end_ms``,
-    ``watermark_ms`` and ``status``.
+    ``watermark_ms`` and ``status``. ``seen_ms`` is the largest event time
+    of earlier input (a previous micro-batch) when the input continues a
+    stream.
     """
     d = readings.withColumn("event_ms", F.col("ts").cast("long") * 1000)
     scan = OrderedScan(d, [], ["seq"], distinct_on=distinct_on, rows_per_chunk=rows_per_chunk)
     carry = scan.prior_totals(et=(F.max("event_ms"), "max"))
     rows = scan.attach(carry)
-    seen = F.greatest(F.col("prior_et"), F.max("event_ms").over(scan.before()))
+    seen = F.greatest(F.col("prior_et"), F.max("event_ms").over(scan.before()),
+                      F.lit(seen_ms).cast("long"))
     start, end = window_bounds_ms(F.col("event_ms"), window_ms)
     wm = F.col("watermark_ms")
     status = (F.when(wm.isNull() | (wm < F.col("window_end_ms") - 1), ON_TIME)
