@@ -17,7 +17,7 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.mark.parametrize("job", [windowing.daily_sensor_windows, keyed_state.jump_alert_job,
+@pytest.mark.parametrize("job", [windowing.daily_sensor_windows, keyed_state.daily_jump_alert_counts,
                                  keyed_state.running_sum_job, lateness.lateness_audit,
                                  registry.feed_silence_gaps, windowing.event_time_sessions])
 def test_builtin_jobs_stay_in_the_jvm(spark, small, job):

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.lookup import price_lines
 from tidewater.plans.common import prepare
-from tidewater.sources import relay, sequence, text
+from tidewater.session import job_dir
+from tidewater.sources import relay, sequence
 from tidewater.sources.tables import table
+from tidewater.streaming.ingest import ingest_stream, ingested
+from tidewater.streaming.runner import finish, stream_table
 
 
 def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,14 +19,27 @@ def read_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(prepare(spark), data_dir, "sensor_lines").select("line_id", "source_file", "line_no", "value")
 
 
-def ingest_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid landed lines as typed readings with event time (malformed lines excluded)."""
-    return text.valid_readings(text.parsed(read_text_lines(spark, data_dir)))
+def _ingest(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> str:
+    spark = prepare(spark)
+    out = out_dir or job_dir(spark, name)
+    lines = stream_table(spark, f"{data_dir.rstrip('/')}/sensor_lines.parquet").select(
+        "line_id", "source_file", "line_no", "value")
+    finish(ingest_stream(lines, out))
+    return out
+
 
+def ingest_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid landed lines as typed readings with event time, from the ingest stream's readings table.
+
+    The same run writes malformed lines to the quarantine table; restarting
+    with the same ``out_dir`` skips files already ingested.
+    """
+    return ingested(spark, _ingest(spark, data_dir, "ingest_sensor_lines", out_dir), "readings")
 
-def sensor_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed landed lines with their file, line number and original text."""
-    return text.quarantined(text.parsed(read_text_lines(spark, data_dir)))
+
+def sensor_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Malformed landed lines with their file, line number and original text (the quarantine table)."""
+    return ingested(spark, _ingest(spark, data_dir, "sensor_line_quarantine", out_dir), "quarantine")
 
 
 def _relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +51,18 @@ def read_committed_topic(spark: SparkSession, data_dir: str, topic: str = "gauge
     return relay.read_committed(_relay(spark, data_dir), topic)
 
 
-def parse_relay_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Committed sensor payloads from the log parsed into readings (malformed ones excluded)."""
+def parse_relay_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Committed sensor payloads parsed into readings; malformed payloads written to a quarantine table.
+
+    Parsing runs once; the parsed records are written to the job folder and
+    both the readings and the quarantine (record id and text) are read from it.
+    """
+    out = out_dir or job_dir(prepare(spark), "parse_relay_readings")
     parsed = relay.parse_payloads(_relay(spark, data_dir))
-    return parsed.where(F.col("valid")).select("record_id", "id", "ts", "vc")
+    parsed.write.mode("overwrite").parquet(f"{out}/parsed")
+    stored = spark.read.parquet(f"{out}/parsed")
+    stored.where(~F.col("valid")).select("record_id", "text").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return stored.where(F.col("valid")).select("record_id", "id", "ts", "vc")
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:

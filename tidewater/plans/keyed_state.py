@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from tidewater.functions.formatting import jump_alert_message, top3_message
 from tidewater.operators import running
 from tidewater.operators.registry import alert_levels
-from tidewater.plans.common import distinct_readings, gauges, raw_readings
-from tidewater.session import ship_package
+from tidewater.plans.common import distinct_readings, gauges, prepare, raw_readings
+from tidewater.session import job_dir, ship_package
+from tidewater.streaming.counting import counter_stream, counts
+from tidewater.streaming.keyed import jump_alert_stream
+from tidewater.streaming.runner import finish, stream_table
 
 
 def _raw(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return raw_readings(spark, data_dir).select(*(cols or ("seq", "sensor_id", "ts", "vc")))
 
 
-def jump_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose level moved by more than 10 from the sensor's previous one."""
-    return running.jump_alerts(_raw(spark, data_dir, "seq", "sensor_id", "vc")).select(
-        "seq", "sensor_id", "vc", "previous_vc")
+def jump_alert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings whose level moved by more than 10 from the sensor's previous one.
+
+    Runs as a stream over the readings table with the previous level in keyed
+    state, draining what has landed; the same alerts come from the chunked
+    batch operator :func:`tidewater.operators.running.jump_alerts`.
+    """
+    ship_package(spark)
+    out = out_dir or job_dir(spark, "jump_alert_job")
+    finish(jump_alert_stream(prepare(spark), f"{data_dir.rstrip('/')}/gauge_readings.parquet", out))
+    return spark.read.parquet(f"{out}/table")
 
 
 def daily_jump_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +84,16 @@ def top_k_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.top_k_per_key(distinct_readings(spark, data_dir, ["seq", "sensor_id", "vc"]), k=3)
 
 
-def record_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct seq numbered in global arrival order (null ids and levels included)."""
-    return running.record_counter(raw_readings(spark, data_dir, keep_null_vc=True).select("seq"))
+def record_counter_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct seq numbered in global arrival order (null ids and levels included).
+
+    Runs as a stream whose count continues from the stored total after a
+    restart; each micro-batch is numbered by the chunked global scan.
+    """
+    out = out_dir or job_dir(spark, "record_counter_job")
+    rows = stream_table(prepare(spark), f"{data_dir.rstrip('/')}/gauge_readings.parquet")
+    finish(counter_stream(spark, rows, out))
+    return counts(spark, out)
 
 
 def filter_above_threshold(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness
-from tidewater.plans.common import raw_readings
+from tidewater.plans.common import prepare, raw_readings
+from tidewater.session import job_dir
+from tidewater.streaming.keyed import readings_stream
+from tidewater.streaming.lateness import close_all_windows, lateness_stream, tagged_rows
+from tidewater.streaming.lateness import too_late_rows as stream_too_late
+from tidewater.streaming.runner import finish
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,21 +25,37 @@ def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          "watermark_ms", "status")
 
 
-def too_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that arrived after their window's allowed lateness expired (the side output)."""
-    tagged = lateness.audit(_raw(spark, data_dir), delay_ms=3000, lateness_ms=5000)
-    return tagged.where(F.col("status") == lateness.TOO_LATE).select("seq", "sensor_id", "ts", "vc",
-                                                                     "watermark_ms")
+def _stream(spark: SparkSession, data_dir: str, name: str, out_dir: str | None, delay_ms: int,
+            lateness_ms: int, emit_windows: bool) -> str:
+    """Run the exact-watermark stream over the readings table; returns its output folder."""
+    spark = prepare(spark)
+    out = out_dir or job_dir(spark, name)
+    rows = readings_stream(spark, f"{data_dir.rstrip('/')}/gauge_readings.parquet").select(
+        "seq", "sensor_id", "ts", "vc")
+    finish(lateness_stream(spark, rows, out, delay_ms, lateness_ms, emit_windows=emit_windows))
+    return out
+
+
+def too_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings that arrived after their window's allowed lateness expired, from the side-output table."""
+    out = _stream(spark, data_dir, "too_late_rows", out_dir, 3000, 5000, emit_windows=False)
+    return stream_too_late(spark, out).select("seq", "sensor_id", "ts", "vc", "watermark_ms")
 
 
-def watermark_monotonic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows under a zero-delay watermark; readings for closed windows are dropped."""
-    return lateness.closed_windows(lateness.audit(_raw(spark, data_dir), delay_ms=0, lateness_ms=0))
+def watermark_monotonic_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windows under a zero-delay watermark; readings for closed windows are dropped.
 
+    A stream: each window is emitted once, by the micro-batch whose
+    watermark passes its end, and the rest at end of input.
+    """
+    out = _stream(spark, data_dir, "watermark_monotonic_job", out_dir, 0, 0, emit_windows=True)
+    return close_all_windows(spark, out, delay_ms=0)
 
-def watermark_bounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows that wait 3 s of event time for out-of-order readings."""
-    return lateness.closed_windows(lateness.audit(_raw(spark, data_dir), delay_ms=3000, lateness_ms=0))
+
+def watermark_bounded_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windows that wait 3 s of event time for out-of-order readings (a stream, as above)."""
+    out = _stream(spark, data_dir, "watermark_bounded_job", out_dir, 3000, 0, emit_windows=True)
+    return close_all_windows(spark, out, delay_ms=3000)
 
 
 def watermark_periodic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +64,15 @@ def watermark_periodic_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                                delay_ms=3000, period_ms=2000)
 
 
-def allowed_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows that fire on time and re-fire for each reading up to 5 s late."""
-    return lateness.firings_with_lateness(lateness.audit(_raw(spark, data_dir), delay_ms=3000, lateness_ms=5000))
+def allowed_lateness_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Windows that fire on time and re-fire for each reading up to 5 s late.
+
+    A stream tags readings and diverts too-late ones to the side-output
+    table; at end of input every window is closed and its firings built from
+    the tagged rows.
+    """
+    out = _stream(spark, data_dir, "allowed_lateness_job", out_dir, 3000, 5000, emit_windows=False)
+    return lateness.firings_with_lateness(tagged_rows(spark, out))
 
 
 def idle_source_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+EXECUTOR_MODULES = ["tidewater.operators.processors", "tidewater.operators.running", "tidewater.operators.feeds",
+                    "tidewater.operators.custom", "tidewater.plans.user_functions"]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -90,6 +92,15 @@ def ship_package(spark: SparkSession) -> None:
     """
     import zipfile
 
+    import importlib
+
+    from pyspark import cloudpickle
+
+    # Functions and processor classes that run on executors are pickled by
+    # value, so Python processes Spark starts outside the task pool (such as
+    # the streaming state runner) need not import this package.
+    for name in EXECUTOR_MODULES:
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
