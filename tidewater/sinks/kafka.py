@@ -23,3 +23,16 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str,
     return (df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
             .option("kafka.transaction.timeout.ms", transaction_timeout_ms)
             .option("checkpointLocation", checkpoint).start())
+
+
+def relay_topic(spark, servers: str, source_topic: str, target_topic: str, checkpoint: str) -> StreamingQuery:
+    """Copy committed records of one topic to another, dropping replays by source record id.
+
+    The checkpoint records source offsets and the de-duplication state, so a
+    restart neither loses nor re-relays records for readers that drop
+    replays by source id.
+    """
+    from tidewater.sources.relay import kafka_stream
+
+    src = kafka_stream(spark, servers, source_topic).dropDuplicates(["record_id"])
+    return write_topic(as_records(src, F.col("value"), F.col("record_id")), servers, target_topic, checkpoint)

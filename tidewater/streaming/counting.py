@@ -31,6 +31,9 @@ def counter_stream(spark: SparkSession, readings: DataFrame, out: str, available
     """Append ``(seq, running_count)`` for every distinct seq to ``out/counts``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The ordered scan reads its input twice (chunk sizes, then rows); keep
+        # the micro-batch so its stateful de-duplication runs once.
+        batch = batch.persist()
         start = _total_before(batch.sparkSession, out, batch_id)
         numbered = record_counter(batch, distinct_on=None, start=start).persist()
         try:
@@ -41,6 +44,7 @@ def counter_stream(spark: SparkSession, readings: DataFrame, out: str, available
             total.write.mode("overwrite").parquet(f"{out}/{TOTALS}/{BATCH_COL}={batch_id}")
         finally:
             numbered.unpersist()
+            batch.unpersist()
 
     return (readings.select("seq").dropDuplicates(["seq"]).writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/_checkpoint")

@@ -60,10 +60,16 @@ def threshold_alert_stream(spark: SparkSession, source: str, out: str, default:
     updates_path = f"{out}/updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The ordered scan reads its input twice (chunk sizes, then rows); keep
+        # the micro-batch so its stateful de-duplication runs once.
+        batch = batch.persist()
         ups = batch.sparkSession.read.parquet(updates_path)
         alerts = thresholds.threshold_alerts(batch, ups, default=default)
-        alerts.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out}/alerts/{BATCH_COL}={batch_id}")
+        try:
+            alerts.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+                f"{out}/alerts/{BATCH_COL}={batch_id}")
+        finally:
+            batch.unpersist()
 
     rows = readings_stream(spark, source, max_files_per_trigger).select("seq", "sensor_id", "vc")
     return (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoint_alerts")

@@ -71,6 +71,9 @@ def lateness_stream(spark: SparkSession, readings: DataFrame, out: str, delay_ms
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # The ordered scan reads its input twice (chunk sizes, then rows); keep
+        # the micro-batch so its stateful de-duplication runs once.
+        batch = batch.persist()
         seen = _seen_before(batch.sparkSession, out, batch_id)
         tagged = lateness.audit(batch, delay_ms, lateness_ms, window_ms, distinct_on=None, seen_ms=seen)
         tagged = tagged.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).persist()
@@ -85,6 +88,7 @@ def lateness_stream(spark: SparkSession, readings: DataFrame, out: str, delay_ms
             top.write.mode("overwrite").parquet(f"{out}/{PROGRESS}/{BATCH_COL}={batch_id}")
         finally:
             tagged.unpersist()
+            batch.unpersist()
         if emit_windows:
             now = _seen_before(batch.sparkSession, out, batch_id + 1)
             _emit_closed(batch.sparkSession, out, batch_id,
