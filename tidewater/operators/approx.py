@@ -36,8 +36,12 @@ def heavy_hitters(readings: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a grouped count combines per split before the shuffle,
     so even a sensor holding a third of the input costs one row per split.
-    The total is a scalar subquery, evaluated once and inlined.
+    The total is summed over the per-sensor table (one row per sensor), so
+    the readings are read once.
     """
+    from pyspark.sql import Window
+
     counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("approx_readings"))
-    total = counts.select(F.sum("approx_readings")).scalar()
-    return counts.where(F.col("approx_readings") >= total * F.lit(share))
+    total = F.sum("approx_readings").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .where(F.col("approx_readings") >= F.col("_total") * F.lit(share)).drop("_total"))

@@ -53,7 +53,7 @@ class OrderedScan:
     ``position`` is a numeric Column, non-decreasing along ``order``, whose
     value ranges define the chunks (``seq`` for arrival order, epoch
     microseconds for times). ``distinct_on`` names a column whose equal values
-    mark identical copies; one of each is kept. An empty ``keys`` scans the
+    mark identical copies (rows equal in every column); one of each is kept. An empty ``keys`` scans the
     whole input in one order.
     """
 
@@ -80,7 +80,9 @@ class OrderedScan:
             .repartition(KEY, CHUNK)
         )
         if distinct_on is not None:
-            rows = rows.dropDuplicates([KEY, CHUNK, distinct_on])
+            # Copies are identical rows: a hash distinct on the existing
+            # (key, chunk) partitioning, with no sort and no extra shuffle.
+            rows = rows.distinct()
         self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
 
     def release(self) -> None:

@@ -99,7 +99,7 @@ def record_counter_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def filter_above_threshold(spark: SparkSession, data_dir: str, threshold: int = 0) -> DataFrame:
     """Readings with a level strictly above ``threshold``."""
     df = raw_readings(spark, data_dir).where(F.col("vc") > threshold).select("seq", "sensor_id", "ts", "vc")
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def route_by_modulo(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:

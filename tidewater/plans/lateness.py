@@ -60,7 +60,7 @@ def watermark_bounded_job(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def watermark_periodic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the bounded windows, with progress published every 2 s of processing time."""
-    return lateness.periodic_watermark_windows(_raw(spark, data_dir).dropDuplicates(["seq"]),
+    return lateness.periodic_watermark_windows(_raw(spark, data_dir).distinct(),
                                                delay_ms=3000, period_ms=2000)
 
 

@@ -21,11 +21,14 @@ def decoded(col: str) -> Column:
 
 
 def committed(records: DataFrame, topic: str | None = None) -> DataFrame:
-    """Records of ``topic`` (all topics if None) whose transaction committed, once per record_id."""
+    """Records of ``topic`` (all topics if None) whose transaction committed, once per record_id.
+
+    Replays are identical copies, so a hash ``distinct`` keeps one of each.
+    """
     df = records.where(F.col("txn_status") == "committed")
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return df.dropDuplicates(["record_id"])
+    return df.distinct()
 
 
 def read_committed(records: DataFrame, topic: str = "gauge-raw") -> DataFrame:

@@ -21,11 +21,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` where equal keys mark identical copies.
 
-    ``dropDuplicates`` plans a partial aggregate before the shuffle, so copies
-    inside one input split never cross the network, and the exchange is on a
-    unique key, so no value of it can be hot.
+    Copies are identical in every column, so a plain ``distinct`` over the
+    projected columns keeps the same rows as ``dropDuplicates([key])``, but
+    plans a hash aggregate (``dropDuplicates`` keeps ``first`` of each
+    string column, which falls back to sorting the whole input). The partial
+    aggregate drops copies within a split before the shuffle, and the
+    exchange hashes rows that are unique per ``key``, so nothing is hot.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def readings(df: DataFrame, columns: list[str] | None = None,
