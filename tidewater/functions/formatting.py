@@ -1,8 +1,8 @@
-"""Text renderings of readings, windows and alerts, as the alert jobs print them.
+"""Text renderings of readings, windows and alerts for the alert log.
 
-The message templates below are the fixed texts of the original jobs, kept
-verbatim (including full-width punctuation). A null id prints as ``null``;
-numbers print as plain decimals.
+The message texts below are fixed: readers of the alert log match on them,
+full-width punctuation included. A null id prints as ``null``; numbers
+print as plain decimals.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fixed message texts of the original alert and report jobs.
+# Fixed message texts: jump alert, running top three, window report.
 JUMP_ALERT_PREFIX = "传感器id="
 JUMP_ALERT_CURRENT = "，当前水位值="
 JUMP_ALERT_PREVIOUS = "，与上一条水位值="
