@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import parse_sensor_line, split_token
 
+# Made-up lines for the test, malformed ones included.
 CASES = [
     ("s1 1 5", ("s1", 1, 5)),
     ("s1 +2 -7", ("s1", 2, -7)),

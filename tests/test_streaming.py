@@ -97,3 +97,13 @@ def test_lateness_stream_matches_per_record_rule(spark):
     late = [(r.seq, r.watermark_ms, r.status) for r in too_late_rows(spark, out).collect()]
     assert sorted(kept + late) == want
     assert [s for s, _, _ in late] == [9]
+
+
+def test_latest_rows_orders_batches_numerically(spark):
+    from tidewater.streaming.runner import upsert_batches
+
+    out = tempfile.mkdtemp(prefix="tw-upsert-")
+    write = upsert_batches(out)
+    for batch_id in range(12):
+        write(spark.createDataFrame([("s1", batch_id)], "sensor_id STRING, total LONG"), batch_id)
+    assert [r.total for r in latest_rows(spark, out, ["sensor_id"]).collect()] == [11]

@@ -22,7 +22,7 @@ def _total_before(spark: SparkSession, out: str, batch_id: int) -> int:
         totals = spark.read.parquet(f"{out}/{TOTALS}")
     except Exception:  # no batch has committed yet
         return 0
-    row = totals.where(F.col(BATCH_COL) < batch_id).agg(F.max("total")).first()
+    row = totals.where(F.col(BATCH_COL).cast("long") < batch_id).agg(F.max("total")).first()
     return 0 if row is None or row[0] is None else int(row[0])
 
 

@@ -28,7 +28,7 @@ def _seen_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
         prog = spark.read.parquet(f"{out}/{PROGRESS}")
     except Exception:  # no batch has committed yet
         return None
-    row = prog.where(F.col(BATCH_COL) < batch_id).agg(F.max("max_event_ms")).first()
+    row = prog.where(F.col(BATCH_COL).cast("long") < batch_id).agg(F.max("max_event_ms")).first()
     return None if row is None else row[0]
 
 

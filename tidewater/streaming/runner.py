@@ -71,5 +71,5 @@ def upsert_batches(out_path: str):
 def latest_rows(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
     """The newest version of each key from a table written by :func:`upsert_batches`."""
     df = spark.read.parquet(out_path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
+    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).cast("long").desc())
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COL)
