@@ -78,3 +78,42 @@ def alert_levels(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Readings with their gauge's alert level (null for unknown gauges)."""
     g = gauges.select(F.col("gauge_id").alias("sensor_id"), "alert_level")
     return readings.join(g, "sensor_id", "left")
+
+
+# Characters that stand in for "-" in hand-typed or re-encoded gauge codes:
+# hyphen, non-breaking hyphen, figure dash, en dash, em dash, minus sign.
+DASH_VARIANTS = "‐‑‒–—−"
+
+
+def normalized_id(col: str = "sensor_id"):
+    """A gauge code with dash variants as '-', no-break spaces as spaces, trimmed and upper-cased."""
+    c = F.translate(F.col(col), DASH_VARIANTS, "-" * len(DASH_VARIANTS))
+    c = F.regexp_replace(c, "\u00a0", " ")
+    return F.upper(F.trim(c))
+
+
+def orphan_candidates(readings: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Orphan ids with the registered gauge they match once normalised (null if none).
+
+    Readings are aggregated per id before either join, so the joins see one
+    row per distinct id.
+    """
+    orphans = orphan_ids(readings, gauges).where(F.col("sensor_id").isNotNull())
+    known = gauges.select(F.col("gauge_id").alias("candidate_gauge_id"))
+    return (orphans.withColumn("_norm", normalized_id())
+            .join(known, F.col("_norm") == F.col("candidate_gauge_id"), "left")
+            .select("sensor_id", "candidate_gauge_id", "readings"))
+
+
+def basin_alarm_hours(readings: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Per basin and UTC hour: gauges reporting, and how many reached their alert level.
+
+    Readings are reduced to one row per gauge and hour (max level) before the
+    basin join; gauges without an alert level count as reporting only.
+    """
+    hour = F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600)
+    per_gauge = readings.groupBy("sensor_id", hour.alias("hour_start")).agg(F.max("vc").alias("_peak"))
+    joined = with_gauge(per_gauge, gauges, "basin", "alert_level")
+    return joined.groupBy("basin", "hour_start").agg(
+        F.count(F.lit(1)).alias("gauges_reporting"),
+        F.count(F.when(F.col("_peak") >= F.col("alert_level"), 1)).alias("gauges_at_alert"))

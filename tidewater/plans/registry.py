@@ -40,3 +40,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and arrival day: late and future-stamped readings and the worst delay."""
     df = distinct_readings(spark, data_dir, ["seq", "ts", "arrival_time", "source"], keep_null_vc=True)
     return feeds.late_arrivals(df)
+
+
+def orphan_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan sensor ids that are spelling variants of a registered gauge code, with their volume."""
+    df = distinct_readings(spark, data_dir, ["seq", "sensor_id"], keep_null_vc=True)
+    return registry.orphan_candidates(df, gauges(spark, data_dir))
+
+
+def basin_alarm_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per basin and hour: gauges reporting and gauges at or above their alert level."""
+    return registry.basin_alarm_hours(distinct_readings(spark, data_dir, ["seq", "sensor_id", "ts", "vc"]),
+                                      gauges(spark, data_dir))
