@@ -66,3 +66,9 @@ def test_console_sink_splits_late_rows(spark, capsys):
 def test_bucket_format(spark):
     df = spark.createDataFrame([(0,)], "t LONG").select(files.hour_bucket(F.timestamp_seconds(F.lit(3600 * 25))).alias("b"))
     assert df.first().b == "1970-01-02 01"
+
+
+def test_sequence_stream_stops_after_n(spark):
+    out = tempfile.mkdtemp(prefix="tw-seq-")
+    got = sequence.run_numbered_stream(spark, 12, out, rows_per_second=20, timeout_s=120)
+    assert sorted(r.i for r in got.collect()) == list(range(12))

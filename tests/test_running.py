@@ -78,3 +78,11 @@ def test_top_k_per_key_ties_by_seq(spark):
     got = [tuple(r) for r in running.top_k_per_key(df.dropDuplicates(["seq"]), k=3)
            .orderBy("sensor_id", "rank").collect()]
     assert got == [("s1", 1, 30, 8), ("s1", 2, 26, 4), ("s1", 3, 26, 6), ("s2", 1, 20, 2), ("s2", 2, 20, 5)]
+
+
+def test_global_window_fires_with_all_rows_so_far(spark):
+    df = keyed_df(spark)
+    for rpc in (1, 1_000_000):
+        got = sorted((r.seq, r.running_count, r.running_sum) for r in
+                     running.global_window_totals(df, F.col("vc") >= 26, rows_per_chunk=rpc).collect())
+        assert got == [(4, 3, 46), (6, 4, 72), (8, 6, 105)]

@@ -310,3 +310,13 @@ def running_top_k(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS,
             yield res
 
     return rows.select(*cols, "_first", "_seed").mapInPandas(scan_batches, out_schema)
+
+
+def global_window_totals(readings: DataFrame, fire: Column, keys: Sequence[str] = KEYS, **kw) -> DataFrame:
+    """A per-key window that never ends and fires where ``fire`` holds.
+
+    Emits, at each firing reading, the count and BIGINT sum of all the key's
+    readings so far (the window's contents are never evicted).
+    """
+    totals = with_running_totals(readings.withColumn("_fire", fire), keys=keys, **kw)
+    return totals.where(F.col("_fire")).drop("_fire")

@@ -20,3 +20,38 @@ def numbered_stream(spark: SparkSession, n: int, rows_per_second: int = 10, pref
     rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return rate.where(F.col("value") < n).select(
         F.col("value").alias("i"), F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value"))
+
+
+def run_numbered_stream(spark: SparkSession, n: int, out: str, rows_per_second: int = 10,
+                        timeout_s: float = 600.0, poll_s: float = 0.5) -> DataFrame:
+    """Write ``number_0`` .. ``number_(n-1)`` to ``out/table`` as a rate-limited stream, then stop.
+
+    The rate source never ends by itself; the query is stopped once its
+    committed progress shows all ``n`` indexes written (later rate rows are
+    filtered out), and the table is read back.
+    """
+    import time
+
+    q = (numbered_stream(spark, n, rows_per_second).writeStream.format("parquet")
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(processingTime="1 second")
+         .start(f"{out}/table"))
+    deadline = time.monotonic() + timeout_s
+    try:
+        while time.monotonic() < deadline:
+            progress = q.lastProgress
+            if progress and progress["sources"] and progress["sources"][0].get("endOffset") is not None:
+                written = spark.read.parquet(f"{out}/table").count() if _has_files(spark, out) else 0
+                if written >= n:
+                    break
+            time.sleep(poll_s)
+    finally:
+        q.stop()
+    return spark.read.parquet(f"{out}/table")
+
+
+def _has_files(spark: SparkSession, out: str) -> bool:
+    try:
+        spark.read.parquet(f"{out}/table").schema
+        return True
+    except Exception:  # nothing committed yet
+        return False
