@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,10 @@ def sessions(df: DataFrame, time: Column, gap: Column, aggs: Sequence[Column],
     ends = scan.prior_totals(end=(F.max("_end"), "max"))
     rows = scan.attach(ends)
     prev_end = F.greatest(F.col("prior_end"), F.max("_end").over(scan.before()))
-    rows = rows.withColumn("_open", prev_end.isNull() | (F.col("_t") > prev_end)).drop("prior_end")
+    # Both the second carry and the final window read the open flags; keep
+    # them so the first window pass runs once.
+    rows = (rows.withColumn("_open", prev_end.isNull() | (F.col("_t") > prev_end)).drop("prior_end")
+            .persist(StorageLevel.MEMORY_AND_DISK))
     starts = scan.prior_totals(rows=rows, start=(F.max(F.when(F.col("_open"), F.col("_t"))), "max"))
     rows = rows.join(starts, [KEY, CHUNK], "left")
     start = F.greatest(F.col("prior_start"), F.max(F.when(F.col("_open"), F.col("_t"))).over(scan.running()))
