@@ -107,3 +107,19 @@ def test_latest_rows_orders_batches_numerically(spark):
     for batch_id in range(12):
         write(spark.createDataFrame([("s1", batch_id)], "sensor_id STRING, total LONG"), batch_id)
     assert [r.total for r in latest_rows(spark, out, ["sensor_id"]).collect()] == [11]
+
+
+def test_rolling_logs_roll_by_size_and_replay_in_place(spark):
+    from tidewater.sinks.files import RollingLogWriter, read_rolling_logs
+
+    root = tempfile.mkdtemp(prefix="tw-roll-")
+    lines = [("2025-03-01 00", f"number_{i}") for i in range(40)] + [("2025-03-01 01", "number_x")]
+    batch = spark.createDataFrame(lines, "bucket STRING, value STRING").coalesce(1)
+    writer = RollingLogWriter(root, max_bytes=64)
+    writer(batch, 3)
+    writer(batch, 3)  # a replayed batch rewrites the same files
+    first = sorted(os.listdir(os.path.join(root, "2025-03-01 00")))
+    assert len(first) > 1 and all(n.startswith("du_000003-") and n.endswith(".log") for n in first)
+    assert all(os.path.getsize(os.path.join(root, "2025-03-01 00", n)) <= 64 for n in first)
+    got = sorted((r.bucket, r.line) for r in read_rolling_logs(spark, root).collect())
+    assert got == sorted(lines)

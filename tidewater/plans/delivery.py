@@ -130,7 +130,14 @@ def exactly_once_relay(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def bucketed_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Generated records as text lines in hourly folders, committed at checkpoints, read back."""
+    """Generated records as text lines in hourly folders of rolling ``du_*.log`` files, read back.
+
+    Files roll at 1 MiB or at the 10 s trigger and become visible only when
+    their micro-batch commits; a restart replays uncommitted batches into the
+    same file names. (:func:`tidewater.sinks.files.write_bucketed_text` is the
+    alternative on Spark's own file sink, which works on any file system but
+    names files itself.)
+    """
     spark = prepare(spark)
     out = _out(spark, "bucketed_file_sink", out_dir)
     src = stream_table(spark, _path(data_dir, "relay_records"))
@@ -138,10 +145,10 @@ def bucketed_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
                .dropDuplicates(["record_id"])
                .select("kafka_timestamp", relay.decoded("value").alias("value"))
                .where(F.col("value").isNotNull()))
-    q = files.write_bucketed_text(numbers, F.col("value"), F.col("kafka_timestamp"), f"{out}/files",
-                                  f"{out}/_checkpoint")
+    q = files.write_rolling_logs(numbers, F.col("value"), F.col("kafka_timestamp"), f"{out}/logs",
+                                 f"{out}/_checkpoint")
     finish(q)
-    return files.read_bucketed_text(spark, f"{out}/files")
+    return files.read_rolling_logs(spark, f"{out}/logs")
 
 
 def bulk_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

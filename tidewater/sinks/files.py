@@ -58,3 +58,76 @@ def write_bucketed_columnar(df: DataFrame, time: Column, path: str, checkpoint:
     out = out.repartition("bucket", salt)
     return (out.writeStream.format(fmt).partitionBy("bucket").option("checkpointLocation", checkpoint)
             .trigger(**trigger_args(available_now, interval)).start(path))
+
+
+class RollingLogWriter:
+    """A ``foreachBatch`` writer of hourly folders of rolling ``du_*.log`` text files.
+
+    Each task writes its lines per bucket into ``<root>/<bucket>/`` and starts
+    a new file once the current one reaches ``max_bytes`` (1 MiB by
+    default); the trigger interval (10 s) closes files too. Files are written
+    as ``.inprogress`` and renamed when the task finishes, and the
+    micro-batch commits after every task has, so readers of ``du_*.log``
+    see committed output only. Names are fixed by batch, partition and part
+    number, so a replayed batch overwrites its own files instead of adding
+    lines. Uses Python's file API: ``root`` must be mounted on every executor.
+    """
+
+    def __init__(self, root: str, max_bytes: int = 1 << 20, prefix: str = "du_", suffix: str = ".log"):
+        self.root = root.replace("file:", "")
+        self.max_bytes = max_bytes
+        self.prefix = prefix
+        self.suffix = suffix
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        root, max_bytes, prefix, suffix = self.root, self.max_bytes, self.prefix, self.suffix
+
+        def write_partition(index, rows):
+            import os
+
+            open_files = {}
+            finished = []
+
+            def target(bucket, part):
+                folder = os.path.join(root, bucket)
+                os.makedirs(folder, exist_ok=True)
+                return os.path.join(folder, f"{prefix}{batch_id:06d}-{index:05d}-{part:04d}{suffix}")
+
+            for row in rows:
+                bucket, line = row[0], row[1]
+                data = (line + "\n").encode("utf-8")
+                state = open_files.get(bucket)
+                if state is None or (state[2] > 0 and state[2] + len(data) > max_bytes):
+                    part = 0 if state is None else state[3] + 1
+                    if state is not None:
+                        state[0].close()
+                        finished.append(state[1])
+                    final = target(bucket, part)
+                    state = [open(final + ".inprogress", "wb"), final, 0, part]
+                    open_files[bucket] = state
+                state[0].write(data)
+                state[2] += len(data)
+            for state in open_files.values():
+                state[0].close()
+                finished.append(state[1])
+            for final in finished:
+                os.replace(final + ".inprogress", final)
+            return iter([len(finished)])
+
+        batch.select("bucket", "value").rdd.mapPartitionsWithIndex(write_partition).count()
+
+
+def write_rolling_logs(df: DataFrame, line: Column, time: Column, root: str, checkpoint: str,
+                       available_now: bool = True, interval: str = "10 seconds",
+                       max_bytes: int = 1 << 20) -> StreamingQuery:
+    """Stream lines into ``<root>/<yyyy-MM-dd HH>/du_*.log`` files rolled at ``max_bytes``."""
+    out = df.select(line.alias("value"), hour_bucket(time).alias("bucket"))
+    return (out.writeStream.foreachBatch(RollingLogWriter(root, max_bytes)).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_args(available_now, interval)).start())
+
+
+def read_rolling_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Committed lines of :func:`write_rolling_logs` with their bucket folder."""
+    lines = spark.read.schema("value STRING").text(f"{root}/*/du_*.log")
+    folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+    return lines.select(F.regexp_replace(folder, "%20", " ").alias("bucket"), F.col("value").alias("line"))
