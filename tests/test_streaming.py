@@ -123,3 +123,22 @@ def test_rolling_logs_roll_by_size_and_replay_in_place(spark):
     assert all(os.path.getsize(os.path.join(root, "2025-03-01 00", n)) <= 64 for n in first)
     got = sorted((r.bucket, r.line) for r in read_rolling_logs(spark, root).collect())
     assert got == sorted(lines)
+
+
+def test_silence_alert_timers_fire_when_watermark_passes(spark):
+    from tidewater.streaming.keyed import silence_alert_stream
+
+    root = tempfile.mkdtemp(prefix="tw-silence-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    os.makedirs(src)
+    # s1 reports at 0 s and 100 s and then stops; s2 reports every 500 s, then at 2500 s.
+    _land_all(spark, src, [[(1, "s1", 0, 1), (2, "s2", 0, 1)],
+                           [(3, "s1", 100, 1), (4, "s2", 500, 1)],
+                           [(5, "s2", 1000, 1)],
+                           [(6, "s2", 1500, 1)],
+                           [(7, "s2", 2500, 1)]])
+    finish(silence_alert_stream(spark, f"{src}/*/*.parquet", out, gap_ms=900_000, max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/table").collect())
+    # s2's reading at 2500 s is processed before the watermark passes 2400 s, so it moves s2's timer
+    # instead of firing it; only s1, silent while s2 advances the watermark, is reported.
+    assert got == [("s1", 100_000, 1_000_000)]

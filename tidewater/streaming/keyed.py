@@ -74,3 +74,19 @@ def threshold_alert_stream(spark: SparkSession, source: str, out: str, default:
     rows = readings_stream(spark, source, max_files_per_trigger).select("seq", "sensor_id", "vc")
     return (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/_checkpoint_alerts")
             .trigger(**trigger_args(available_now, interval)).start())
+
+
+def silence_alert_stream(spark: SparkSession, source: str, out: str, gap_ms: int = 900_000,
+                         delay: str = "0 seconds", available_now: bool = True, interval: str = "5 seconds",
+                         max_files_per_trigger: int | None = None):
+    """Sensors that fall silent for ``gap_ms`` of event time, from keyed state with event-time timers."""
+    from tidewater.operators.processors import SILENCE_SCHEMA, SilenceAlertProcessor
+
+    _ = spark.streams.active
+    rows = (readings_stream(spark, source, max_files_per_trigger)
+            .select("sensor_id", F.timestamp_seconds("ts").alias("event_time"))
+            .withWatermark("event_time", delay))
+    alerts = rows.groupBy("sensor_id").transformWithStateInPandas(
+        SilenceAlertProcessor(gap_ms=gap_ms), SILENCE_SCHEMA, "Append", "EventTime")
+    return (alerts.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint")
+            .trigger(**trigger_args(available_now, interval)).start(f"{out}/table"))
