@@ -63,7 +63,9 @@ def write_bucketed_columnar(df: DataFrame, time: Column, path: str, checkpoint:
 class RollingLogWriter:
     """A ``foreachBatch`` writer of hourly folders of rolling ``du_*.log`` text files.
 
-    Each task writes its lines per bucket into ``<root>/<bucket>/`` and starts
+    Lines are hash-partitioned by bucket (and a small spread, so a busy hour
+    still has several writers); each task writes its lines per bucket into
+    ``<root>/<bucket>/`` and starts
     a new file once the current one reaches ``max_bytes`` (1 MiB by
     default); the trigger interval (10 s) closes files too. Files are written
     as ``.inprogress`` and renamed when the task finishes, and the
@@ -73,9 +75,11 @@ class RollingLogWriter:
     lines. Uses Python's file API: ``root`` must be mounted on every executor.
     """
 
-    def __init__(self, root: str, max_bytes: int = 1 << 20, prefix: str = "du_", suffix: str = ".log"):
+    def __init__(self, root: str, max_bytes: int = 1 << 20, prefix: str = "du_", suffix: str = ".log",
+                 writers_per_bucket: int = 2):
         self.root = root.replace("file:", "")
         self.max_bytes = max_bytes
+        self.writers_per_bucket = writers_per_bucket
         self.prefix = prefix
         self.suffix = suffix
 
@@ -114,7 +118,10 @@ class RollingLogWriter:
                 os.replace(final + ".inprogress", final)
             return iter([len(finished)])
 
-        batch.select("bucket", "value").rdd.mapPartitionsWithIndex(write_partition).count()
+        # At most ``writers_per_bucket`` tasks write into each hour folder.
+        spread = F.pmod(F.hash("value"), F.lit(self.writers_per_bucket))
+        rows = batch.select("bucket", "value").repartition("bucket", spread).sortWithinPartitions("bucket")
+        rows.rdd.mapPartitionsWithIndex(write_partition).count()
 
 
 def write_rolling_logs(df: DataFrame, line: Column, time: Column, root: str, checkpoint: str,
