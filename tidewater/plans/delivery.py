@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.common import prepare
 from tidewater.sinks import custom, files, jdbc, kafka
-from tidewater.session import job_dir
+from tidewater.session import job_dir, ship_package
 from tidewater.sources import relay, text
 from tidewater.sources.tables import day_start
 from tidewater.streaming.runner import finish, latest_rows, stream_table, trigger_args, upsert_batches
@@ -139,6 +139,7 @@ def bucketed_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
     names files itself.)
     """
     spark = prepare(spark)
+    ship_package(spark)
     out = _out(spark, "bucketed_file_sink", out_dir)
     src = stream_table(spark, _path(data_dir, "relay_records"))
     numbers = (src.where((F.col("txn_status") == "committed") & (F.col("topic") == "numbers"))
@@ -206,6 +207,7 @@ def custom_sink_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     must be mounted on every executor; the job folder is used in local runs.
     """
     spark = prepare(spark)
+    ship_package(spark)
     out = _out(spark, "custom_sink_job", out_dir).replace("file:", "")
     src = stream_table(spark, _path(data_dir, "relay_records"))
     numbers = (src.where((F.col("txn_status") == "committed") & (F.col("topic") == "numbers"))

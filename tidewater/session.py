@@ -79,7 +79,8 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 _SHIPPED: set[str] = set()
 EXECUTOR_MODULES = ["tidewater.operators.processors", "tidewater.operators.running", "tidewater.operators.feeds",
-                    "tidewater.operators.custom", "tidewater.plans.user_functions"]
+                    "tidewater.operators.custom", "tidewater.plans.user_functions", "tidewater.sinks.custom",
+                    "tidewater.sinks.files"]
 
 
 def ship_package(spark: SparkSession) -> None:
