@@ -47,6 +47,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def key_text(keys: Sequence[str]) -> Column:
+    """One non-null text value per distinct key tuple, nulls included.
+
+    Each key column becomes ``-`` when null and ``<length>:<text>``
+    otherwise; the concatenation can be read back unambiguously, so distinct
+    tuples never share a value. A plain text key sorts and hashes faster
+    than a struct and joins without null-safe comparison. Key columns must
+    have one text form per value (strings, integers, dates).
+    """
+    parts = []
+    for k in keys:
+        v = F.col(k).cast("string")
+        parts.append(F.when(v.isNull(), F.lit("-")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v)))
+    return F.concat(*parts) if parts else F.lit("")
+
+
 class OrderedScan:
     """Rows of ``df`` grouped by ``keys`` and ordered by ``order``.
 
@@ -63,8 +79,7 @@ class OrderedScan:
         self.keys = list(keys)
         self.order = list(order)
         pos = _col(position if position is not None else self.order[0]).cast("long")
-        key = F.struct(*[F.col(k) for k in self.keys]) if self.keys else F.struct(F.lit(0).alias("all"))
-        keyed = df.withColumn(KEY, key).withColumn("_pos", pos)
+        keyed = df.withColumn(KEY, key_text(self.keys)).withColumn("_pos", pos)
         per_chunk = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
         hot = (
             keyed.groupBy(KEY)
