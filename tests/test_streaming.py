@@ -142,3 +142,34 @@ def test_silence_alert_timers_fire_when_watermark_passes(spark):
     # s2's reading at 2500 s is processed before the watermark passes 2400 s, so it moves s2's timer
     # instead of firing it; only s1, silent while s2 advances the watermark, is reported.
     assert got == [("s1", 100_000, 1_000_000)]
+
+
+def test_ingest_restart_skips_ingested_files(spark):
+    from tidewater.streaming.ingest import ingest_stream, ingested
+    from tidewater.streaming.runner import stream_table
+
+    root = tempfile.mkdtemp(prefix="tw-ingest-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    schema = "line_id BIGINT, source_file STRING, line_no INT, value STRING"
+    # made-up landed lines, one malformed
+    spark.createDataFrame([(1, "f1", 1, "s1 1 5"), (2, "f1", 2, "s1 2 x")], schema).coalesce(1) \
+        .write.parquet(f"{src}/a")
+    finish(ingest_stream(stream_table(spark, f"{src}/*/*.parquet"), out))
+    spark.createDataFrame([(3, "f2", 1, "s2 3 7")], schema).coalesce(1).write.parquet(f"{src}/b")
+    finish(ingest_stream(stream_table(spark, f"{src}/*/*.parquet"), out))
+    assert sorted(r.line_id for r in ingested(spark, out, "readings").collect()) == [1, 3]
+    assert [r.line_id for r in ingested(spark, out, "quarantine").collect()] == [2]
+
+
+def test_counter_continues_after_restart(spark):
+    from tidewater.streaming.counting import counter_stream, counts
+    from tidewater.streaming.runner import stream_table
+
+    root = tempfile.mkdtemp(prefix="tw-count-")
+    src, out = os.path.join(root, "src"), os.path.join(root, "out")
+    os.makedirs(src)
+    _land(spark, src, "a", KEYED[:5])
+    finish(counter_stream(spark, stream_table(spark, f"{src}/*/*.parquet"), out))
+    _land(spark, src, "b", KEYED[5:] + KEYED[3:5])  # new rows plus redeliveries
+    finish(counter_stream(spark, stream_table(spark, f"{src}/*/*.parquet"), out))
+    assert sorted(tuple(r) for r in counts(spark, out).collect()) == [(i, i) for i in range(1, 9)]
