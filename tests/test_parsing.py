@@ -1,7 +1,6 @@
 """Strict parsing of 'id ts vc' lines and splitting of generated records."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import parse_sensor_line, split_token
 

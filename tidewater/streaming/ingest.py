@@ -9,7 +9,6 @@ same folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.sources import text
 from tidewater.streaming.runner import BATCH_COL, trigger_args
