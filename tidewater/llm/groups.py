@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.storage import saved
 
+#: Rows of a family that are compared at once; larger families are dealt into more blocks.
+BLOCK = 128
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``id, component`` for every node of ``edges`` (``a, b``), component being the smallest node.
@@ -40,46 +43,78 @@ def components(edges: DataFrame) -> DataFrame:
 
 def linked(
     keyed: DataFrame,
+    data: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
+    search: Callable[[DataFrame], DataFrame],
     compatible: Callable[[Column, Column], Column],
-    shared_keys: Callable[[Column, Column], Column],
+    shared_keys: Callable[[Column], Column],
 ) -> DataFrame:
     """``id, component`` of rows connected by verified links.
 
-    ``keyed`` holds distinct ``key, id, size``; any two rows that can be linked share at
-    least ``shared_keys(size, size)`` keys. ``verify`` takes candidate pairs ``a, b`` and
-    keeps the true links. ``compatible`` rejects pairs by their sizes alone.
+    ``keyed`` holds distinct ``key, id, size``; two rows that can be linked share at least
+    ``shared_keys(smaller size)`` keys, and ``compatible`` rejects pairs by their sizes alone.
+    ``data`` (``id, data``) is what they are compared by. ``verify`` takes pairs ``a, b`` with
+    ``a_data, b_data`` and keeps the true links.
 
-    First every row is compared with the row it most often meets as the smallest of a
-    key's rows, which joins large groups of copies with one comparison a row. Then only
-    pairs whose rows are still apart are compared, all of them, so no link is lost.
+    First every row is compared with its hub: of the smallest rows of its keys, the one it meets
+    most. This joins large groups of copies with one comparison a row. Rows with one hub are a
+    family. All families that share enough keys and aren't yet connected throughout are then
+    compared block by block, so no link is lost and no pairs are listed: ``search`` takes
+    ``left, right``, arrays of up to ``BLOCK`` structs ``id, component, data``, and returns links
+    ``a, b`` that connect whatever is similar across them.
     """
-    heads = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("head"))
+    hubs = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("hub"))
     met = (
-        keyed.join(heads, "key")
-        .where((F.col("head.id") != F.col("id")) & compatible(F.col("head.size"), F.col("size")))
-        .groupBy(F.col("head.id").alias("a"), F.col("id").alias("b"))
+        keyed.join(hubs, "key")
+        .where((F.col("hub.id") != F.col("id")) & compatible(F.col("hub.size"), F.col("size")))
+        .groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
         .agg(F.count("*").alias("n"))
         .groupBy("b")
         .agg(F.max(F.struct("n", "a")).alias("best"))
         .select(F.col("best.a").alias("a"), "b")
     )
-    near = saved(verify(met), "links")
-    labels = saved(components(near), "labels")
+    met = saved(met, "hubs")
+    side = {c: data.select(F.col("id").alias(c), F.col("data").alias(f"{c}_data")) for c in "ab"}
+    near = saved(verify(met.join(side["b"], "b").join(side["a"], "a")), "links")
+    labels = components(near)
 
-    placed = keyed.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = saved(placed.join(mixed.select("key"), "key", "left_semi"), "placed")
-    left, right = (
-        placed.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "size", "component"))) for side in "ab"
+    placed = (
+        keyed.join(labels, "id", "left")
+        .join(met.select(F.col("b").alias("id"), F.col("a").alias("family")), "id", "left")
+        .select("key", "id", "size", F.coalesce("component", "id").alias("component"),
+                F.coalesce("family", "id").alias("family"))
+    )
+    families = placed.groupBy("key", "family").agg(
+        F.min("size").alias("lo"), F.max("size").alias("hi"), F.min("component").alias("c_lo"),
+        F.max("component").alias("c_hi"))
+    mixed = families.groupBy("key").agg(F.min("c_lo").alias("lo"), F.max("c_hi").alias("hi")).where("lo < hi")
+    families = saved(families.join(mixed.select("key"), "key", "left_semi"), "families")
+    one, two = (families.select("key", *(F.col(c).alias(f"{c}_{k}") for c in families.columns[1:])) for k in "ab")
+    closest_a = F.least("hi_a", F.greatest("lo_a", "lo_b"))
+    closest_b = F.least("hi_b", F.greatest("lo_b", "lo_a"))
+    meeting = (
+        one.join(two, "key")
+        .where("family_a <= family_b and least(c_lo_a, c_lo_b) < greatest(c_hi_a, c_hi_b)")
+        .where(compatible(closest_a, closest_b))
+        .groupBy("family_a", "family_b")
+        .agg(F.count("*").alias("n"), F.min(F.least("lo_a", "lo_b")).alias("size"))
+        .where(F.col("n") >= shared_keys(F.col("size")))
+        .select("family_a", "family_b")
     )
-    apart = (
-        left.join(right, "key")
-        .where("a_id < b_id and a_component <> b_component")
-        .where(compatible(F.col("a_size"), F.col("b_size")))
-        .groupBy(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-        .agg(F.count("*").alias("n"), F.first(shared_keys(F.col("a_size"), F.col("b_size"))).alias("need"))
-        .where("n >= need")
-        .select("a", "b")
+    meeting = saved(meeting, "meeting")
+    wanted = meeting.select(F.explode(F.array("family_a", "family_b")).alias("family")).distinct()
+    members = placed.select("id", "component", "family").distinct().join(wanted, "family", "left_semi")
+    parts = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    blocks = (
+        members.join(parts, "family").join(data, "id")
+        .groupBy("family", F.pmod(F.xxhash64("id"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct("id", "component", "data")).alias("rows"))
     )
-    return components(near.unionByName(verify(apart)))
+    blocks = saved(blocks, "blocks")
+    parts = saved(blocks.select("family", "part"), "parts")
+    one, two = (parts.select(*(F.col(c).alias(f"{c}_{k}") for c in parts.columns)) for k in "ab")
+    pairs = meeting.join(one, "family_a").join(two, "family_b").where("family_a < family_b or part_a <= part_b")
+    for k, name in (("a", "left"), ("b", "right")):
+        rows = blocks.select(F.col("family").alias(f"family_{k}"), F.col("part").alias(f"part_{k}"), F.col("rows").alias(name))
+        pairs = pairs.join(rows, [f"family_{k}", f"part_{k}"])
+    return components(near.unionByName(search(pairs.select("left", "right"))))

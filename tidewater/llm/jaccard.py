@@ -10,7 +10,7 @@ DivideSkip: short lists are merged through a heap, long ones only probed by bina
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -38,7 +38,7 @@ def _extra(size):
     return size // 32
 
 
-def divide_skip(lists: list[list[int]], need: int) -> dict[int, int]:
+def divide_skip(lists: list[np.ndarray], need: int) -> dict[int, int]:
     """Members of at least ``need`` of the sorted ``lists``, with the number of lists that hold them.
 
     Any such member is in ``need - L`` of the lists that remain without the ``L`` longest. Those
@@ -47,34 +47,36 @@ def divide_skip(lists: list[list[int]], need: int) -> dict[int, int]:
     lists = sorted(lists, key=len)
     if need < 1 or len(lists) < need:
         return {}
-    longest = len(lists[-1])
-    skipped = min(need - 1, int(need / (0.0085 * np.log2(longest + 1) + 1)))
+    skipped = min(need - 1, int(need / (0.0085 * np.log2(len(lists[-1]) + 1) + 1)))
     short, long = lists[: len(lists) - skipped], lists[len(lists) - skipped :]
-    found = {}
-    for member, run in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in run)
-        if count < need - skipped:
-            continue
-        for values in long:
-            at = bisect_left(values, member)
-            count += at < len(values) and values[at] == member
-        if count >= need:
-            found[member] = count
-    return found
-
-
-def search(query: np.ndarray, members: list[np.ndarray], percent: int) -> list[int]:
-    """Positions of the ``members`` whose Jaccard similarity with ``query`` is at least ``percent``."""
-    sizes = np.array([len(m) for m in members])
-    values, owners = np.concatenate(members), np.repeat(np.arange(len(members)), sizes)
-    at = np.minimum(np.searchsorted(query, values), len(query) - 1)
-    hit = query[at] == values
-    at, owners = at[hit], owners[hit]
-    order = np.argsort(at, kind="stable")
-    cuts = np.flatnonzero(np.diff(at[order])) + 1
-    lists = [x.tolist() for x in np.split(owners[order], cuts)]
-    found = divide_skip(lists, least_overlap(len(query), percent))
-    return [m for m, both in found.items() if 100 * both >= percent * (len(query) + int(sizes[m]) - both)]
+    merged = groupby(heapq.merge(*(x.tolist() for x in short)))
+    passed = [(m, n) for m, run in merged if (n := sum(1 for _ in run)) >= need - skipped]
+    if not passed:
+        return {}
+    members, counts = np.array(passed).T
+    for values in long:
+        at = np.minimum(np.searchsorted(values, members), len(values) - 1)
+        counts = counts + (values[at] == members)
+    return {int(m): int(n) for m, n in zip(members, counts, strict=True) if n >= need}
+
+
+class InvertedLists:
+    """For each shingle of ``members`` the sorted positions of those that hold it."""
+
+    def __init__(self, members: list[np.ndarray]):
+        self.sizes = np.array([len(m) for m in members])
+        values, owners = np.concatenate(members), np.repeat(np.arange(len(members)), self.sizes)
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], owners[order]
+
+    def search(self, query: np.ndarray, percent: int) -> list[int]:
+        """Positions of the members whose Jaccard similarity with ``query`` is at least ``percent``."""
+        start, end = (np.searchsorted(self.values, query, side) for side in ("left", "right"))
+        lists = [self.owners[i:j] for i, j in zip(start.tolist(), end.tolist(), strict=True) if i < j]
+        least = max(least_overlap(len(query), percent),
+                    -(-percent * (len(query) + int(self.sizes.min())) // (100 + percent)))
+        found = divide_skip(lists, least)
+        return [m for m, both in found.items() if 100 * both >= percent * (len(query) + int(self.sizes[m]) - both)]
 
 
 def _texts(batch: pa.RecordBatch):
@@ -180,13 +182,13 @@ def _shingles_of(width: int):
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set(hashes.of(ascii_words(text)), width).tobytes() for _, text in _texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "data"])
 
     return run
 
 
-def _search_blocks(percent: int):
-    """Rows ``a, b, query, member`` to true links; neighbouring rows with one query are searched together."""
+def _verify(percent: int):
+    """Keeps the true links of pairs; neighbouring rows with one query are searched together."""
 
     def run(batches):
         for batch in batches:
@@ -195,12 +197,50 @@ def _search_blocks(percent: int):
             for (a, query), block in groupby(rows, key=lambda r: (r[0], r[2])):
                 block = list(block)
                 members = [np.frombuffer(r[3], np.uint64) for r in block]
-                links += [(a, block[m][1]) for m in search(np.frombuffer(query, np.uint64), members, percent)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+                found = InvertedLists(members).search(np.frombuffer(query, np.uint64), percent)
+                links += [(a, block[m][1]) for m in found]
+            yield _links(links)
 
     return run
 
 
+def _search_blocks(percent: int):
+    """Connects rows on the left with similar ones on the right that nothing connects to them yet.
+
+    Of two rows that are apart at most one is in the largest component, so the other is the query.
+    """
+
+    def connect(left, right):
+        joined = {row[1]: row[1] for row in left + right}
+        largest = Counter(row[1] for row in left + right).most_common(1)[0][0]
+        for queries, members in ((left, right), (right, left)):
+            lists = None
+            for a, own, query in queries:
+                if own == largest or all(joined[c] == joined[own] for _, c, _ in members):
+                    continue
+                lists = lists or InvertedLists([x for _, _, x in members])
+                for b, c, _ in (members[m] for m in lists.search(query, percent)):
+                    if joined[c] != joined[own]:
+                        yield a, b
+                        old, new = joined[c], joined[own]
+                        joined = {k: new if v == old else v for k, v in joined.items()}
+
+    def run(batches):
+        for batch in batches:
+            links = []
+            for i in range(batch.num_rows):
+                links += connect(*(
+                    [(r["id"], r["component"], np.frombuffer(r["data"], np.uint64)) for r in batch.column(k)[i].as_py()]
+                    for k in (0, 1)))
+            yield _links(links)
+
+    return run
+
+
+def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -231,17 +271,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
 
     wanted = postings.select("id").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
-    sets = saved(texts.mapInArrow(_shingles_of(width), "id long, shingles binary"), "sets")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        members = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("member")), "b")
-        blocks = members.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("query")), "a")
-        return blocks.select("a", "b", "query", "member").mapInArrow(_search_blocks(percent), "a long, b long")
-
-    def compatible(a: Column, b: Column) -> Column:
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    groups = linked(postings, verify, compatible, lambda a, b: 1 + _extra_column(F.least(a, b)))
+    sets = saved(texts.mapInArrow(_shingles_of(width), "id long, data binary"), "sets")
+
+    groups = linked(
+        postings,
+        sets,
+        lambda pairs: pairs.select("a", "b", "a_data", "b_data").mapInArrow(_verify(percent), "a long, b long"),
+        lambda blocks: blocks.mapInArrow(_search_blocks(percent), "a long, b long"),
+        lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent,
+        lambda size: 1 + _extra_column(size),
+    )
     placed = copies.join(groups, F.col("first") == groups["id"], "left").select(
         copies["id"], F.coalesce("component", "first").alias("component"))
     labels = groups.unionByName(placed).groupBy(F.col("id").alias("doc_id")).agg(F.min("component").alias("component"))
