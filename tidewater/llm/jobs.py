@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import backoff, decontaminate, html, jaccard, packing, quality, toxicity, warc
+from tidewater.llm import backoff, decontaminate, html, jaccard, licences, lines, packing, quality, toxicity, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,13 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence statement in every document."""
+    return licences.licences(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that repeats exactly or nearly in the documents, and which occurrence is kept."""
+    return lines.repeated_lines(_table(spark, data_dir, "documents"))
