@@ -28,23 +28,25 @@ def normalised(line: Column) -> Column:
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0) and ``norm`` of all lines that are long enough."""
+    """``doc_id, line`` (from 0) and ``norm`` of all lines."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    lines = lines.select("doc_id", "line", normalised(F.col("value")).alias("norm"))
-    return lines.where(F.size(F.split("norm", " ")) >= LEAST_WORDS)
+    return lines.select("doc_id", "line", normalised(F.col("value")).alias("norm"))
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, id`` (a digest of the normalised line), ``size`` in characters and the 64-bit ``simhash``.
+    """``doc_id, line, id`` (a digest of the normalised line), ``size`` in characters and the SimHash in
+    four blocks of 16 bits, of lines that are long enough.
 
     Bit counts are kept four to a number, 16 bits each, so one sum serves four bits.
     """
-    words = lines.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), F.length("norm").alias("size"),
-                         F.explode(F.split("norm", " ")).alias("word"))
-    words = words.withColumn("hash", F.xxhash64("word"))
+    # Digest and size are computed below the explode, once a line and not once a word.
+    rows = lines.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), F.length("norm").alias("size"),
+                        F.split("norm", " ").alias("words"))
+    words = rows.select("doc_id", "line", "id", "size", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
     sums = words.groupBy("doc_id", "line", "id", "size").agg(
         F.count("*").alias("n"),
         *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)))
+    sums = sums.where(F.col("n") >= LEAST_WORDS)
     blocks = []
     for lane in range(4):
         bits = [F.when(F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), 1 << k).otherwise(0)
