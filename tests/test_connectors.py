@@ -72,3 +72,20 @@ def test_sequence_stream_stops_after_n(spark):
     out = tempfile.mkdtemp(prefix="tw-seq-")
     got = sequence.run_numbered_stream(spark, 12, out, rows_per_second=20, timeout_s=120)
     assert sorted(r.i for r in got.collect()) == list(range(12))
+
+
+def test_text_reader_keeps_carriage_returns(spark, tmp_path):
+    from tidewater.sources.text import read_lines
+
+    (tmp_path / "a.txt").write_bytes(b"s1 1 5\r\ns1 2\r6\n")
+    assert [r.value for r in read_lines(spark, str(tmp_path)).collect()] == ["s1 1 5\r", "s1 2\r6"]
+
+
+def test_console_prints_every_row(spark):
+    import io
+
+    from tidewater.sinks.console import print_rows
+
+    out = io.StringIO()
+    print_rows(spark.range(50), out)
+    assert len(out.getvalue().splitlines()) == 50

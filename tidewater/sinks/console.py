@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def print_rows(df: DataFrame, stream=None, limit: int = 20) -> None:
-    """Print up to ``limit`` rows of a batch DataFrame to ``stream`` (stdout by default)."""
+def print_rows(df: DataFrame, stream=None, limit: int | None = None) -> None:
+    """Print the rows of a batch DataFrame, or the first ``limit``, to ``stream`` (stdout by default)."""
     out = stream or sys.stdout
-    for row in df.limit(limit).collect():
+    for row in (df if limit is None else df.limit(limit)).toLocalIterator():
         out.write(", ".join("null" if v is None else str(v) for v in row) + "\n")
     out.flush()
 
 
-def results_and_late(results: DataFrame, late: DataFrame | None = None, limit: int = 20) -> None:
+def results_and_late(results: DataFrame, late: DataFrame | None = None, limit: int | None = None) -> None:
     """Results to stdout and late rows (a side output) to stderr."""
     print_rows(results, sys.stdout, limit)
     if late is not None:

@@ -23,19 +23,20 @@ def numbered_stream(spark: SparkSession, n: int, rows_per_second: int = 10, pref
 
 
 def run_numbered_stream(spark: SparkSession, n: int, out: str, rows_per_second: int = 10,
-                        timeout_s: float = 600.0, poll_s: float = 0.5) -> DataFrame:
+                        timeout_s: float | None = None, poll_s: float = 0.5) -> DataFrame:
     """Write ``number_0`` .. ``number_(n-1)`` to ``out/table`` as a rate-limited stream, then stop.
 
     The rate source never ends by itself; the query is stopped once its
     committed progress shows all ``n`` indexes written (later rate rows are
-    filtered out), and the table is read back.
+    filtered out), and the table is read back. Raises TimeoutError if that
+    takes longer than ``timeout_s``.
     """
     import time
 
     q = (numbered_stream(spark, n, rows_per_second).writeStream.format("parquet")
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(processingTime="1 second")
          .start(f"{out}/table"))
-    deadline = time.monotonic() + timeout_s
+    deadline = time.monotonic() + (timeout_s or float("inf"))
     try:
         while time.monotonic() < deadline:
             progress = q.lastProgress
@@ -44,6 +45,8 @@ def run_numbered_stream(spark: SparkSession, n: int, out: str, rows_per_second:
                 if written >= n:
                     break
             time.sleep(poll_s)
+        else:
+            raise TimeoutError(f"fewer than {n} records after {timeout_s} s")
     finally:
         q.stop()
     return spark.read.parquet(f"{out}/table")

@@ -17,14 +17,14 @@ LINE_SCHEMA = "value STRING"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` with their file name, unchanged."""
-    return (spark.read.schema(LINE_SCHEMA).text(path)
+    """Lines of the text files under ``path`` with their file name, unchanged: only a line feed ends a line."""
+    return (spark.read.schema(LINE_SCHEMA).text(path, lineSep="\n")
             .withColumn("source_file", F.input_file_name()))
 
 
 def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New text files under ``path`` as a stream of lines; a checkpoint records which were read."""
-    reader = spark.readStream.schema(LINE_SCHEMA).format("text")
+    reader = spark.readStream.schema(LINE_SCHEMA).format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).withColumn("source_file", F.input_file_name())
