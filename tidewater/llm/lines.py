@@ -1,12 +1,14 @@
 """Lines that repeat, exactly or nearly, across and within documents.
 
-Normalised lines get a SimHash of their words. Lines whose SimHashes differ in at most two bits
-agree in two of four blocks, so they meet in a join on block pairs; edit similarity confirms
-them. One occurrence of each connected group stays. Everything runs as built-in functions.
+Normalised lines get a SimHash of their pairs of neighbouring words. Lines whose SimHashes differ
+in at most two bits agree in two of four blocks, so they meet in a join on block pairs; edit
+similarity confirms them. One occurrence of each connected group stays. Everything runs as
+built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -19,45 +21,68 @@ from tidewater.llm.storage import saved
 LEAST_WORDS = 5
 #: Edits allowed per hundred characters of the longer line.
 EDITS = 15
-_LANES = 0x0001000100010001
-
-
-def normalised(line: Column) -> Column:
-    """Lower case, digits as 0, anything but letters and digits as single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}0]+", " "))
+#: A few edits are looked for first, as this takes time in proportion to the length only.
+_FEW_EDITS = 16
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0) and ``norm`` of all lines."""
+    """``doc_id, line`` (from 0) and the normalised ``words`` of all lines: lower case, digits as 0, letters and digits only."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    return lines.select("doc_id", "line", normalised(F.col("value")).alias("norm"))
+    plain = F.translate(F.lower("value"), "123456789", "0" * 9)
+    return lines.select("doc_id", "line", F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "").alias("words"))
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, id`` (a digest of the normalised line), ``size`` in characters and the SimHash in
-    four blocks of 16 bits, of lines that are long enough.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; a lambda computes any other expression anew for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
-    Bit counts are kept four to a number, 16 bits each, so one sum serves four bits.
+def _simhash(hashes: Column) -> Column:
+    """The bits that are set in more than half of ``hashes``.
+
+    They are counted for several bits at once: each has a lane of a 64-bit number, wide enough for the total.
     """
-    # Digest and size are computed below the explode, once a line and not once a word.
-    rows = lines.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), F.length("norm").alias("size"),
-                        F.split("norm", " ").alias("words"))
-    words = rows.select("doc_id", "line", "id", "size", F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
-    sums = words.groupBy("doc_id", "line", "id", "size").agg(
-        F.count("*").alias("n"),
-        *(F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_LANES))).alias(f"s{k}") for k in range(16)))
-    sums = sums.where(F.col("n") >= LEAST_WORDS)
-    blocks = []
-    for lane in range(4):
-        bits = [F.when(F.shiftrightunsigned(f"s{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), 1 << k).otherwise(0)
-                for k in range(16)]
-        blocks.append(sum(bits[1:], bits[0]).cast("long").alias(f"b{lane}"))
-    return sums.select("doc_id", "line", "id", "size", *blocks)
+    zero, n = F.lit(0).cast("long"), F.size(hashes)
+
+    def right(value: Column, by: Column) -> Column:
+        return F.call_function("shiftrightunsigned", value, by)
+
+    def majority(lane: int, ones: int) -> Column:
+        sums = F.array(*(F.aggregate(hashes, zero, lambda total, h: total + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones)))
+                         for k in range(lane)))
+        return _once(F.struct(sums.alias("sums"), n.alias("n")), lambda x: F.aggregate(
+            F.sequence(F.lit(0), F.lit(63)), zero, lambda bits, k: bits.bitwiseOR(F.when(
+                right(F.get(x["sums"], k % lane), k - k % lane).bitwiseAND(F.lit((1 << lane) - 1)) * 2 > x["n"],
+                F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(zero))))
+
+    return F.when(n < 1 << 7, majority(8, 0x0101010101010101)).when(n < 1 << 15, majority(16, 0x0001000100010001)).otherwise(
+        majority(32, 0x0000000100000001))
+
+
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """``doc_id, line, id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough."""
+    simhash = _once(F.col("words"), lambda words: _once(
+        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))), _simhash))
+    rows = lines.where(F.size("words") >= LEAST_WORDS).select(
+        "doc_id", "line", F.array_join("words", " ").alias("norm"), simhash.alias("simhash"))
+    return rows.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), "norm", "simhash")
+
+
+def _block(simhash: Column, k: int) -> Column:
+    return F.shiftrightunsigned(simhash, 16 * k).bitwiseAND(F.lit(0xFFFF))
 
 
 def _similar(a: Column, b: Column) -> Column:
+    """Whether two structs ``norm, simhash`` agree in two blocks and have few edits between them."""
+    differing = a["simhash"].bitwiseXOR(b["simhash"])
+    equal = sum((F.when(_block(differing, k) == 0, 1).otherwise(0) for k in range(4)), F.lit(0))
+    a, b = a["norm"], b["norm"]
     most = F.floor(F.greatest(F.length(a), F.length(b)) * EDITS / 100).cast("int")
-    return F.call_function("levenshtein", a, b, most) >= 0  # -1: beyond the most edits allowed
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", a, b, edits) >= 0  # -1: more edits than that
+
+    return (equal >= 2) & (within(F.least(most, F.lit(_FEW_EDITS))) | within(most))
 
 
 def _search(blocks: DataFrame) -> DataFrame:
@@ -76,15 +101,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     lines = saved(with_simhash(numbered_lines(docs)), "lines")
-    distinct = lines.groupBy("id").agg(*(F.first(c).alias(c) for c in ("size", "b0", "b1", "b2", "b3")))
-    pairs = F.array(*(F.shiftleft(F.col(f"b{i}"), 16).bitwiseOR(F.col(f"b{j}")) + (k << 32)
+    distinct = lines.groupBy("id").agg(F.first("simhash").alias("simhash"), F.first(F.length("norm")).alias("size"))
+    pairs = F.array(*(F.shiftleft(_block(F.col("simhash"), i), 16).bitwiseOR(_block(F.col("simhash"), j)) + (k << 32)
                       for k, (i, j) in enumerate(combinations(range(4), 2))))
     keyed = distinct.select(F.explode(pairs).alias("key"), "id", "size")
     shared = keyed.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
     keyed = saved(keyed.join(shared, "key", "left_semi"), "keyed")
-    texts = numbered_lines(docs).select(F.unhex(F.md5("norm")).alias("id"), F.col("norm").alias("data"))
-    data = saved(texts.join(keyed.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.first("data").alias("data")),
-                 "texts")
+    texts = lines.join(keyed.select("id").distinct(), "id", "left_semi")
+    data = saved(texts.groupBy("id").agg(F.first(F.struct("norm", "simhash")).alias("data")), "texts")
     groups = linked(
         keyed, data,
         lambda found: found.where(_similar(F.col("a_data"), F.col("b_data"))).select("a", "b"),
