@@ -1,6 +1,6 @@
 """Lines that repeat, exactly or nearly, across and within documents.
 
-Normalised lines get a SimHash of their pairs of neighbouring words. Lines whose SimHashes differ
+Normalised lines get a SimHash of their distinct pairs of neighbouring words. Lines whose SimHashes differ
 in at most two bits agree in two of four blocks, so they meet in a join on block pairs; edit
 similarity confirms them. One occurrence of each connected group stays. Everything runs as
 built-in functions.
@@ -60,9 +60,12 @@ def _simhash(hashes: Column) -> Column:
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough."""
+    """``doc_id, line, id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough.
+
+    Each pair of words counts once, or a frequent pair would make long lines look alike.
+    """
     simhash = _once(F.col("words"), lambda words: _once(
-        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))), _simhash))
+        F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))), _simhash))
     rows = lines.where(F.size("words") >= LEAST_WORDS).select(
         "doc_id", "line", F.array_join("words", " ").alias("norm"), simhash.alias("simhash"))
     return rows.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), "norm", "simhash")
