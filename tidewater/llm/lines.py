@@ -92,7 +92,10 @@ def _search(blocks: DataFrame) -> DataFrame:
     found = F.flatten(F.transform("left", lambda x: F.transform(
         F.filter("right", lambda y: (x.component != y.component) & _similar(x["data"], y["data"])),
         lambda y: F.struct(x.id.alias("a"), y.id.alias("b")))))
-    return blocks.select(F.explode(found).alias("link")).select("link.a", "link.b")
+    # Edit distances take long for few bytes, so the rows are dealt to all tasks, and not merged by size.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A plain explode would add a filter that computes all distances once more.
+    return blocks.repartition(tasks).select(F.explode_outer(found).alias("link")).where("link is not null").select("link.a", "link.b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
