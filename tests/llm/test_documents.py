@@ -9,6 +9,7 @@ import zlib
 import pytest
 
 from tidewater.llm import backoff, decontaminate, jaccard, licences, lines, packing, quality, toxicity
+from tidewater.llm.shingles import shingles
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -175,3 +176,18 @@ def test_licences(spark):
         [(1, f"{filler} Licensed under the\nApache License, version 2.0. {filler}"), (2, filler), (3, None), (4, "released under the MIT licence"),
          (5, "Released under the MIT License.")], "doc_id long, text string")
     assert {(r.doc_id, r.licence, r.first_word <= 300) for r in licences.licences(docs).collect()} == {(1, "Apache-2.0", True), (5, "MIT", True)}
+
+
+def test_simhash_counts_the_bits_of_word_pairs():
+    norms = lines.normal_lines("One TWO three, one two 345\n\nÄpfel – und Birnen _ und Äpfel und Birnen\n" + "lang " * 300 + "word")
+    assert norms[:3] == [b"one two three one two 000", b"", "äpfel und birnen und äpfel und birnen".encode()]
+    norms = [norms[0], *norms[2:]]
+    words = [n.split() for n in norms]
+    signs = np.frombuffer(b"\n".join([*norms, b""]), np.uint8)
+    hashes = lines._word_hashes(signs, np.flatnonzero((signs == 32) | (signs == 10)))
+    known = dict(zip([w for line in words for w in line], hashes, strict=True))
+    assert len(set(known.values())) == len(known)
+    for line, simhash in zip(words, lines.simhashes(norms), strict=True):
+        pairs = {int(shingles(np.array([known[a], known[b]]), 2)[0]) for a, b in zip(line, line[1:])}
+        most = sum(1 << k for k in range(64) if 2 * sum(p >> k & 1 for p in pairs) > len(pairs))
+        assert most == int(simhash) % (1 << 64)

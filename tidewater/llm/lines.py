@@ -2,19 +2,23 @@
 
 Normalised lines get a SimHash of their distinct pairs of neighbouring words. Lines whose SimHashes differ
 in at most two bits agree in two of four blocks, so they meet in a join on block pairs; edit
-similarity confirms them. One occurrence of each connected group stays. Everything runs as
-built-in functions.
+similarity confirms them. One occurrence of each connected group stays. SimHashes are counted over Arrow
+batches, which takes a small part of the time that built-in functions need; the rest are built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import linked
+from tidewater.llm.shingles import shingles
 from tidewater.llm.storage import saved
 
 #: Shorter lines recur naturally and stay as they are.
@@ -23,52 +27,85 @@ LEAST_WORDS = 5
 EDITS = 15
 #: A few edits are looked for first, as this takes time in proportion to the length only.
 _FEW_EDITS = 16
+#: Bytes of lines whose SimHashes are counted at once.
+_CHUNK = 1_000_000
+#: Base of the polynomial word hashes; any large odd number.
+_BASE = 0x9E6C63D0876A9A35
+#: Characters beyond ASCII that are neither letters nor digits.
+_SIGNS = re.compile(r"[^\x00-\x7F\w]")
+#: For UTF-8 bytes: digits become 0, other ASCII signs except the line feed a space.
+_PLAIN = bytes(b if b > 127 or chr(b).isalpha() or b == 10 else 48 if chr(b).isdigit() else 32 for b in range(256))
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0) and the normalised ``words`` of all lines: lower case, digits as 0, letters and digits only."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    plain = F.translate(F.lower("value"), "123456789", "0" * 9)
-    return lines.select("doc_id", "line", F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), "").alias("words"))
+def normal_lines(text: str) -> list[bytes]:
+    """The lines in lower case, with digits as 0 and one space between runs of letters and digits."""
+    text = text.lower()
+    if not text.isascii():
+        text = _SIGNS.sub(" ", text)
+    return [b" ".join(line.split()) for line in text.encode().translate(_PLAIN).split(b"\n")]
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once; a lambda computes any other expression anew for each element."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def _word_hashes(signs: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words that stop at ``ends``: differences of one running polynomial over all ``signs``."""
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    powers, inverse = (np.cumprod(np.full(len(signs), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    total = np.cumsum((signs.astype(np.uint64) + np.uint64(1)) * powers)
+    before = np.where(starts > 0, total[starts - 1], np.uint64(0))
+    return (total[ends - 1] - before) * inverse[starts]
 
 
-def _simhash(hashes: Column) -> Column:
-    """The bits that are set in more than half of ``hashes``.
-
-    They are counted for several bits at once: each has a lane of a 64-bit number, wide enough for the total.
-    """
-    zero, n = F.lit(0).cast("long"), F.size(hashes)
-
-    def right(value: Column, by: Column) -> Column:
-        return F.call_function("shiftrightunsigned", value, by)
-
-    def majority(lane: int, ones: int) -> Column:
-        sums = F.array(*(F.aggregate(hashes, zero, lambda total, h: total + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones)))
-                         for k in range(lane)))
-        return _once(F.struct(sums.alias("sums"), n.alias("n")), lambda x: F.aggregate(
-            F.sequence(F.lit(0), F.lit(63)), zero, lambda bits, k: bits.bitwiseOR(F.when(
-                right(F.get(x["sums"], k % lane), k - k % lane).bitwiseAND(F.lit((1 << lane) - 1)) * 2 > x["n"],
-                F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(zero))))
-
-    return F.when(n < 1 << 7, majority(8, 0x0101010101010101)).when(n < 1 << 15, majority(16, 0x0001000100010001)).otherwise(
-        majority(32, 0x0000000100000001))
-
-
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``doc_id, line, id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough.
+def simhashes(norms: list[bytes]) -> np.ndarray:
+    """For each normalised line, of two words at least, the bits that most hashes of its neighbouring word pairs have set.
 
     Each pair of words counts once, or a frequent pair would make long lines look alike.
     """
-    simhash = _once(F.col("words"), lambda words: _once(
-        F.array_distinct(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))), _simhash))
-    rows = lines.where(F.size("words") >= LEAST_WORDS).select(
-        "doc_id", "line", F.array_join("words", " ").alias("norm"), simhash.alias("simhash"))
-    return rows.select("doc_id", "line", F.unhex(F.md5("norm")).alias("id"), "norm", "simhash")
+    signs = np.frombuffer(b"\n".join([*norms, b""]), np.uint8)
+    ends = np.flatnonzero((signs == 32) | (signs == 10))
+    last = signs[ends] == 10
+    owners = (np.cumsum(last) - last).astype(np.uint64)
+    inside = ~last[:-1]
+    pairs, owners = shingles(_word_hashes(signs, ends), 2)[inside], owners[:-1][inside]
+    marks = owners << np.uint64(40) | pairs >> np.uint64(24)
+    order = np.argsort(marks)
+    order = order[np.diff(marks[order], prepend=~marks[order[0]]) != 0]
+    pairs, owners = pairs[order], owners[order]
+    starts = np.flatnonzero(np.diff(owners, prepend=~owners[0]))
+    counts = np.diff(starts, append=len(owners)).astype(np.uint64)
+    out = np.zeros(len(starts), np.uint64)
+    for k in map(np.uint64, range(32)):  # counts bits k and k + 32 in the two halves of one sum
+        ones = np.add.reduceat(pairs >> k & np.uint64(0x0000000100000001), starts)
+        for half in map(np.uint64, (0, 32)):
+            most = 2 * (ones >> half & np.uint64(0xFFFFFFFF)) > counts
+            out |= most.astype(np.uint64) << (k + half)
+    return out.view(np.int64)
+
+
+def with_simhash(docs: DataFrame) -> DataFrame:
+    """``doc_id, line`` (from 0), ``id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough."""
+
+    def rows(held):
+        doc_ids, numbers, norms = zip(*held, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
+             pa.array([xxhash.xxh3_128_digest(n) for n in norms], pa.binary()),
+             pa.array(norms, pa.binary()).cast(pa.string()), pa.array(simhashes(norms))], ["doc_id", "line", "id", "norm", "simhash"])
+
+    def run(batches):
+        for batch in batches:
+            held, size = [], 0
+            for doc_id, text in zip(*(batch.column(i) for i in range(2)), strict=True):
+                doc_id = doc_id.as_py()
+                for number, norm in enumerate(normal_lines(text.as_py() or "")):
+                    if norm.count(b" ") + 1 >= LEAST_WORDS:
+                        held.append((doc_id, number, norm))
+                        size += len(norm)
+                        if size > _CHUNK:
+                            yield rows(held)
+                            held, size = [], 0
+            if held:
+                yield rows(held)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, id binary, norm string, simhash long")
 
 
 def _block(simhash: Column, k: int) -> Column:
@@ -106,7 +143,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = saved(with_simhash(numbered_lines(docs)), "lines")
+    lines = saved(with_simhash(docs), "lines")
     distinct = lines.groupBy("id").agg(F.first("simhash").alias("simhash"), F.first(F.length("norm")).alias("size"))
     pairs = F.array(*(F.shiftleft(_block(F.col("simhash"), i), 16).bitwiseOR(_block(F.col("simhash"), j)) + (k << 32)
                       for k, (i, j) in enumerate(combinations(range(4), 2))))

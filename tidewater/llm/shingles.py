@@ -26,22 +26,24 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, in order; there must be that many words."""
+    count = len(hashes) - width + 1
+    out = np.full(count, width, np.uint64)
+    for k in range(width):
+        out = out * _STEP + hashes[k : k + count]
+    out ^= out >> np.uint64(32)
+    out *= _MIX
+    out ^= out >> np.uint64(29)
+    return out
+
+
 def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words.
 
     A shorter text has its whole sequence as its one shingle, no words give none.
     """
-    span = min(width, len(hashes))
-    if not span:
-        return hashes
-    count = len(hashes) - span + 1
-    out = np.full(count, span, np.uint64)
-    for k in range(span):
-        out = out * _STEP + hashes[k : k + count]
-    out ^= out >> np.uint64(32)
-    out *= _MIX
-    out ^= out >> np.uint64(29)
-    return np.unique(out)
+    return np.unique(shingles(hashes, min(width, len(hashes)))) if len(hashes) else hashes
 
 
 def ascii_words(text: bytes | None) -> list[bytes]:
