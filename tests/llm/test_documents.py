@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from tidewater.llm import backoff, decontaminate, jaccard, licences, lines, packing, quality, toxicity
