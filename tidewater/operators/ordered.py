@@ -2,43 +2,48 @@
 
 ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key into one task.
 When one sensor or one feed carries a large share of all rows, that task is
-the job. :class:`OrderedScan` splits each key that holds more than
-``rows_per_chunk`` rows into contiguous ranges of its position column
-(chunks), runs the window inside each ``(key, chunk)``, and carries what the
-earlier chunks contributed (totals, maxima, their last rows) through a small
-per-chunk table that is joined back.
+the job. :class:`OrderedScan` cuts each key that holds more than about
+``rows_per_chunk`` rows into contiguous runs of its position column (chunks),
+runs the window inside each ``(key, chunk)``, and carries what the earlier
+chunks contributed (totals, maxima, their last rows) through a small per-chunk
+table that is joined back.
 
 Cost, per scan:
 
-* one aggregate of ``(key, count, min, max)`` to size the chunks; only keys
-  with more than ``rows_per_chunk`` rows are kept, so that table has fewer
-  than ``N / rows_per_chunk`` rows and is broadcast;
+* one pass over key and position when the scan is set up. It sorts a sample of
+  about ``SAMPLES`` rows a chunk and cuts at every ``SAMPLES``-th, so chunks hold
+  about equally many rows however unevenly the positions lie. The cuts are
+  checkpointed: a task that runs again must deal its rows out as before;
 * one shuffle of the rows on ``(key, chunk)``; copies of a row share key and
-  chunk, so de-duplication rides on the same shuffle. The shuffled rows are
-  persisted (memory, spilling to disk) because the carried quantities and the
-  final window both read them, and their column sets differ, so Spark could
-  not otherwise reuse the exchange; a lost block is recomputed from lineage;
+  chunk, so de-duplication rides on the same shuffle. Nothing is cached: the
+  carried quantities and the final window read the same shuffle files where
+  Spark finds their plans equal, and shuffle again otherwise;
 * per carried quantity, an aggregate on the existing partitioning, a window
   over the chunk table (one row per chunk) and a sort-merge join back that
   reuses the rows' partitioning.
 
-No task ever holds more than about ``rows_per_chunk`` rows of one key, and
-cold keys stay in a single chunk, so the chunk table never grows past the
-number of keys plus ``N / rows_per_chunk``.
+Only rows of one key with equal positions stay together beyond
+``rows_per_chunk``. Cold keys stay in a single chunk, so the chunk table never
+grows past the number of keys plus about ``N / rows_per_chunk``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 KEY = "_key"
 CHUNK = "_chunk"
 PRIOR_ROWS = "_prior_rows"
 DEFAULT_ROWS_PER_CHUNK = 2_000_000
+#: Sampled rows per chunk; chunk sizes vary by about a seventh around the wanted one.
+SAMPLES = 50
+#: Cuts up to this number (8 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_CUTS = 2_000_000
 
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -63,11 +68,34 @@ def key_text(keys: Sequence[str]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
+def _chunked(keyed: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Adds ``CHUNK``, which counts up along ``_pos`` within a key."""
+    rate = min(1.0, SAMPLES / rows_per_chunk)
+    place = F.row_number().over(Window.partitionBy(KEY).orderBy("_pos"))
+    cuts = (
+        keyed.select(KEY, "_pos").sample(rate, seed=1).withColumn("_place", place)
+        .where((F.col("_place") > 1) & ((F.col("_place") - 1) % min(SAMPLES, rows_per_chunk) == 0))
+        .groupBy(KEY).agg(F.array_sort(F.collect_list("_pos")).alias("_cuts"))
+    )
+    if cuts.isEmpty():
+        # Not a constant: Spark would drop it from grouping keys, which then no longer match the partitioning.
+        return keyed.withColumn(CHUNK, F.when(F.length(KEY) < 0, 1).otherwise(0).cast("long"))
+    checkpoint_root(keyed.sparkSession)
+    cuts = cuts.checkpoint()
+    longest, total = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+    rows = keyed.join(F.broadcast(cuts) if total <= BROADCAST_CUTS else cuts, KEY, "left").withColumn(CHUNK, F.lit(0))
+    # A binary search for the number of cuts at or before the position, one step a column.
+    for step in (1 << k for k in reversed(range(longest.bit_length()))):
+        passed = F.get("_cuts", F.col(CHUNK) + (step - 1)) <= F.col("_pos")
+        rows = rows.withColumn(CHUNK, F.when(passed, F.col(CHUNK) + step).otherwise(F.col(CHUNK)))
+    return rows.withColumn(CHUNK, F.col(CHUNK).cast("long")).drop("_cuts")
+
+
 class OrderedScan:
     """Rows of ``df`` grouped by ``keys`` and ordered by ``order``.
 
     ``position`` is a numeric Column, non-decreasing along ``order``, whose
-    value ranges define the chunks (``seq`` for arrival order, epoch
+    values define the chunks (``seq`` for arrival order, epoch
     microseconds for times). ``distinct_on`` names a column whose equal values
     mark identical copies (rows equal in every column); one of each is kept. An empty ``keys`` scans the
     whole input in one order.
@@ -75,34 +103,17 @@ class OrderedScan:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  position: str | Column | None = None, distinct_on: str | None = None,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, persist: bool = True):
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK):
         self.keys = list(keys)
         self.order = list(order)
         pos = _col(position if position is not None else self.order[0]).cast("long")
         keyed = df.withColumn(KEY, key_text(self.keys)).withColumn("_pos", pos)
-        per_chunk = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-        hot = (
-            keyed.groupBy(KEY)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-            .where(F.col("_n") > rows_per_chunk)
-            .select(KEY, "_lo", (F.floor((F.col("_hi") - F.col("_lo")) / per_chunk) + 1).alias("_w"))
-        )
-        chunk = F.coalesce(F.floor((F.col("_pos") - F.col("_lo")) / F.col("_w")), F.lit(0)).cast("long")
-        rows = (
-            keyed.join(F.broadcast(hot), KEY, "left")
-            .withColumn(CHUNK, chunk)
-            .drop("_lo", "_w", "_pos")
-            .repartition(KEY, CHUNK)
-        )
+        rows = _chunked(keyed, rows_per_chunk).drop("_pos").repartition(KEY, CHUNK)
         if distinct_on is not None:
             # Copies are identical rows: a hash distinct on the existing
             # (key, chunk) partitioning, with no sort and no extra shuffle.
             rows = rows.distinct()
-        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK) if persist else rows
-
-    def release(self) -> None:
-        """Drop the persisted rows once the results have been written."""
-        self.rows.unpersist()
+        self.rows = rows
 
     # Window specifications -------------------------------------------------
 
@@ -119,8 +130,12 @@ class OrderedScan:
         return self.window().rowsBetween(Window.unboundedPreceding, -1)
 
     def after(self) -> WindowSpec:
-        """From the row after the current one to the chunk's last row."""
-        return self.window().rowsBetween(1, Window.unboundedFollowing)
+        """From the chunk's last row back to the row after the current one.
+
+        Runs backwards, as Spark sums up a frame that ends with the partition anew for each row.
+        """
+        backwards = Window.partitionBy(KEY, CHUNK).orderBy(*[F.col(o).desc() for o in self.order])
+        return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
     # Carried state ------------------------------------------------------------
 
@@ -135,9 +150,8 @@ class OrderedScan:
         """
         rows = self.rows if rows is None else rows
         chunks = rows.groupBy(KEY, CHUNK).agg(*[agg.alias(n) for n, (agg, _) in aggs.items()])
-        w = Window.partitionBy(KEY).orderBy(CHUNK)
-        frame = (w.rowsBetween(1, Window.unboundedFollowing) if following
-                 else w.rowsBetween(Window.unboundedPreceding, -1))
+        frame = (Window.partitionBy(KEY).orderBy(F.col(CHUNK).desc() if following else F.col(CHUNK))
+                 .rowsBetween(Window.unboundedPreceding, -1))
         return chunks.select(
             KEY, CHUNK,
             *[_COMBINE[how](n).over(frame).alias(f"prior_{n}") for n, (_, how) in aggs.items()],

@@ -14,7 +14,6 @@ running maximum of ``(seq, update_id, threshold)``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +58,6 @@ def validity_ranges(readings: DataFrame, updates: DataFrame,
     null for the last. The count groups readings by the update in force.
     """
     scan, rows = _timeline(readings, updates, rows_per_chunk)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # read by the next-update carry and the final window
     nxt = F.when(F.col("_kind") == 1, F.struct("seq", "update_id"))
     following = scan.prior_totals(rows=rows, following=True, next=(F.min(nxt), "min"))
     rows = rows.join(following, [KEY, CHUNK], "left")
