@@ -20,7 +20,7 @@ Cost, per scan:
   Spark finds their plans equal, and shuffle again otherwise;
 * per carried quantity, an aggregate on the existing partitioning, a window
   over the chunk table (one row per chunk) and a sort-merge join back that
-  reuses the rows' partitioning.
+  reuses the rows' partitioning. Without a key of several chunks this is left out.
 
 Only rows of one key with equal positions stay together beyond
 ``rows_per_chunk``. Cold keys stay in a single chunk, so the chunk table never
@@ -68,8 +68,8 @@ def key_text(keys: Sequence[str]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def _chunked(keyed: DataFrame, rows_per_chunk: int) -> DataFrame:
-    """Adds ``CHUNK``, which counts up along ``_pos`` within a key."""
+def _chunked(keyed: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, bool]:
+    """Adds ``CHUNK``, which counts up along ``_pos`` within a key; and whether any key has several."""
     rate = min(1.0, SAMPLES / rows_per_chunk)
     place = F.row_number().over(Window.partitionBy(KEY).orderBy("_pos"))
     cuts = (
@@ -79,7 +79,7 @@ def _chunked(keyed: DataFrame, rows_per_chunk: int) -> DataFrame:
     )
     if cuts.isEmpty():
         # Not a constant: Spark would drop it from grouping keys, which then no longer match the partitioning.
-        return keyed.withColumn(CHUNK, F.when(F.length(KEY) < 0, 1).otherwise(0).cast("long"))
+        return keyed.withColumn(CHUNK, F.when(F.length(KEY) < 0, 1).otherwise(0).cast("long")), False
     checkpoint_root(keyed.sparkSession)
     cuts = cuts.checkpoint()
     longest, total = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
@@ -88,7 +88,7 @@ def _chunked(keyed: DataFrame, rows_per_chunk: int) -> DataFrame:
     for step in (1 << k for k in reversed(range(longest.bit_length()))):
         passed = F.get("_cuts", F.col(CHUNK) + (step - 1)) <= F.col("_pos")
         rows = rows.withColumn(CHUNK, F.when(passed, F.col(CHUNK) + step).otherwise(F.col(CHUNK)))
-    return rows.withColumn(CHUNK, F.col(CHUNK).cast("long")).drop("_cuts")
+    return rows.withColumn(CHUNK, F.col(CHUNK).cast("long")).drop("_cuts"), True
 
 
 class OrderedScan:
@@ -108,7 +108,8 @@ class OrderedScan:
         self.order = list(order)
         pos = _col(position if position is not None else self.order[0]).cast("long")
         keyed = df.withColumn(KEY, key_text(self.keys)).withColumn("_pos", pos)
-        rows = _chunked(keyed, rows_per_chunk).drop("_pos").repartition(KEY, CHUNK)
+        rows, self.split = _chunked(keyed, rows_per_chunk)
+        rows = rows.drop("_pos").repartition(KEY, CHUNK)
         if distinct_on is not None:
             # Copies are identical rows: a hash distinct on the existing
             # (key, chunk) partitioning, with no sort and no extra shuffle.
@@ -184,9 +185,16 @@ class OrderedScan:
         return tail.select(KEY, CHUNK, keep.alias(PRIOR_ROWS))
 
     def attach(self, carry: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """Join a per-chunk table from this scan onto the rows."""
+        """Join a per-chunk table from this scan onto the rows.
+
+        Where no key is split, no chunk has earlier or later ones, so nothing is computed or joined.
+        """
         rows = self.rows if rows is None else rows
-        return rows.join(carry, [KEY, CHUNK], "left")
+        if self.split:
+            return rows.join(carry, [KEY, CHUNK], "left")
+        return rows.withColumns({
+            f.name: (F.array() if f.name == PRIOR_ROWS else F.lit(None)).cast(f.dataType)
+            for f in carry.schema if f.name not in (KEY, CHUNK)})
 
     @staticmethod
     def finish(df: DataFrame) -> DataFrame:

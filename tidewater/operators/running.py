@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.operators.ordered import (
     CHUNK, DEFAULT_ROWS_PER_CHUNK, KEY, PRIOR_ROWS, OrderedScan, previous_value,
@@ -243,16 +241,21 @@ def top_k_per_key(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS) -
             .select(*keys, F.col("rank").cast("int"), "vc", "seq"))
 
 
-# Running top-k ----------------------------------------------------------------
-# There is no built-in aggregate for "k largest so far", and a growing
-# collect_list over a running frame is quadratic. Instead each chunk's rows go
-# through a short pandas loop that carries k values, seeded with the top k of
-# all earlier chunks; the seeds themselves come from the same loop over the
-# (small) chunk table.
+def _with_tops(rows: DataFrame, k: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Adds ``_tops``, the ``k`` largest ``vc`` so far, descending.
 
-def _merge_top(current: list[int], values, k: int) -> list[int]:
-    merged = sorted([*current, *values], reverse=True)
-    return merged[:k]
+    The first is the running maximum. Of a new value and the maximum before it the smaller is passed on,
+    so the values passed on are all but the largest, and their running maximum is the second; and so on.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rows = rows.withColumn("_value", F.col("vc"))
+    for i in range(k):
+        best = F.max("_value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        before = F.max("_value").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumns({f"_top{i}": best, "_before": before}).withColumn(
+            "_value", F.when(F.col("_value").isNotNull() & F.col("_before").isNotNull(), F.least("_value", "_before")))
+    tops = [f"_top{i}" for i in range(k)]
+    return rows.withColumn("_tops", F.array_compact(F.array(*tops))).drop("_value", "_before", *tops)
 
 
 def running_top_k(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS,
@@ -260,56 +263,16 @@ def running_top_k(readings: DataFrame, k: int = 3, keys: Sequence[str] = KEYS,
                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """After each reading, its key's ``k`` largest levels so far, descending, duplicates kept.
 
-    Keys that span several chunks get a seed per chunk (the top ``k`` of all
-    earlier chunks) from a fold over their chunk table; then every partition,
-    sorted by key, chunk and seq, streams once through a pandas loop that
-    carries ``k`` values and restarts from the seed at each chunk's first row.
+    Each chunk's running values are merged with the top ``k`` of all earlier chunks of its key.
     """
     scan = _scan(readings.select("seq", *keys, "vc"), keys, distinct_on, rows_per_chunk)
-    top_w = Window.partitionBy(KEY, CHUNK).orderBy(F.col("vc").desc())
-    chunk_top = (
-        scan.rows.withColumn("_r", F.row_number().over(top_w)).where(F.col("_r") <= k)
-        .groupBy(KEY, CHUNK).agg(F.collect_list("vc").alias("_top"))
-    )
-    multi = (chunk_top.withColumn("_chunks", F.count(F.lit(1)).over(Window.partitionBy(KEY)))
-             .where(F.col("_chunks") > 1).drop("_chunks"))
-    seed_schema = T.StructType([T.StructField(KEY, scan.rows.schema[KEY].dataType),
-                                T.StructField(CHUNK, T.LongType()),
-                                T.StructField("_seed", T.ArrayType(T.IntegerType()))])
-
-    def seeds(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        current: list[int] = []
-        out = []
-        for top in pdf["_top"]:
-            out.append(list(current))
-            current = _merge_top(current, list(top), k)
-        return pd.DataFrame({KEY: pdf[KEY].values, CHUNK: pdf[CHUNK].values, "_seed": out})
-
-    seeded = multi.groupBy(KEY).applyInPandas(seeds, seed_schema)
-    first = F.row_number().over(scan.window()) == 1
-    rows = scan.attach(seeded).withColumn("_first", first).sortWithinPartitions(KEY, CHUNK, "seq")
-    out_fields = [T.StructField("seq", T.LongType())]
-    out_fields += [T.StructField(c, readings.schema[c].dataType) for c in keys]
-    out_fields += [T.StructField("vc", T.IntegerType()), T.StructField(f"top{k}", T.ArrayType(T.IntegerType()))]
-    out_schema = T.StructType(out_fields)
-    cols = ["seq", *keys, "vc"]
-
-    def scan_batches(batches):
-        current: list[int] = []
-        for pdf in batches:
-            tops = []
-            for v, is_first, seed in zip(pdf["vc"].tolist(), pdf["_first"].tolist(), pdf["_seed"].tolist()):
-                if is_first:
-                    current = [] if seed is None else [int(x) for x in seed]
-                if len(current) < k or v > current[-1]:
-                    current = _merge_top(current, [v], k)
-                tops.append(current)
-            res = pdf[cols].copy()
-            res[f"top{k}"] = tops
-            yield res
-
-    return rows.select(*cols, "_first", "_seed").mapInPandas(scan_batches, out_schema)
+    highest = Window.partitionBy(KEY, CHUNK).orderBy(F.col("vc").desc())
+    best = scan.rows.select(KEY, CHUNK, "vc", F.row_number().over(highest).alias("_rank")).where(F.col("_rank") <= k)
+    by_chunk = _with_tops(best, k, [KEY], [CHUNK, "_rank"]).groupBy(KEY, CHUNK).agg(F.max_by("_tops", "_rank").alias("_tops"))
+    earlier = by_chunk.select(KEY, CHUNK, F.lag("_tops").over(Window.partitionBy(KEY).orderBy(CHUNK)).alias("_earlier"))
+    rows = scan.attach(earlier, _with_tops(scan.rows, k, [KEY, CHUNK], scan.order))
+    merged = F.slice(F.sort_array(F.concat("_earlier", "_tops"), asc=False), 1, k)
+    return rows.select("seq", *keys, "vc", F.coalesce(merged, "_tops").alias(f"top{k}"))
 
 
 def global_window_totals(readings: DataFrame, fire: Column, keys: Sequence[str] = KEYS, **kw) -> DataFrame:

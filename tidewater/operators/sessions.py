@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import CHUNK, DEFAULT_ROWS_PER_CHUNK, KEY, OrderedScan
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
 
 KEYS = ["sensor_id"]
 
@@ -37,7 +37,7 @@ def sessions(df: DataFrame, time: Column, gap: Column, aggs: Sequence[Column],
     prev_end = F.greatest(F.col("prior_end"), F.max("_end").over(scan.before()))
     rows = rows.withColumn("_open", prev_end.isNull() | (F.col("_t") > prev_end)).drop("prior_end")
     starts = scan.prior_totals(rows=rows, start=(F.max(F.when(F.col("_open"), F.col("_t"))), "max"))
-    rows = rows.join(starts, [KEY, CHUNK], "left")
+    rows = scan.attach(starts, rows)
     start = F.greatest(F.col("prior_start"), F.max(F.when(F.col("_open"), F.col("_t"))).over(scan.running()))
     return (
         rows.withColumn("session_start", start)

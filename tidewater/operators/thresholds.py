@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import CHUNK, KEY, OrderedScan
+from tidewater.operators.ordered import OrderedScan
 
 GLOBAL_ROWS_PER_CHUNK = 250_000
 
@@ -60,7 +60,7 @@ def validity_ranges(readings: DataFrame, updates: DataFrame,
     scan, rows = _timeline(readings, updates, rows_per_chunk)
     nxt = F.when(F.col("_kind") == 1, F.struct("seq", "update_id"))
     following = scan.prior_totals(rows=rows, following=True, next=(F.min(nxt), "min"))
-    rows = rows.join(following, [KEY, CHUNK], "left")
+    rows = scan.attach(following, rows)
     next_update = F.least(F.col("prior_next"), F.min(nxt).over(scan.after()))
     ups = rows.where(F.col("_kind") == 1).select(
         "update_id", "threshold", F.col("seq").alias("from_seq"), next_update["seq"].alias("to_seq"))
