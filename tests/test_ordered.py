@@ -1,8 +1,10 @@
 """Chunks of ordered scans: even sizes for uneven positions, order kept, nothing left in the cache."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import CHUNK, OrderedScan
+from tidewater.streaming.runner import stored
 
 
 def test_far_off_row_leaves_chunks_even(spark):
@@ -22,3 +24,11 @@ def test_following_rows_are_totalled_backwards(spark):
     later = scan.prior_totals(following=True, next=(F.min("id"), "min"))
     rows = scan.attach(later).select("id", F.least("prior_next", F.min("id").over(scan.after())).alias("next"))
     assert {r.id: r.next for r in rows.collect()} == {i: i + 1 if i < 49 else None for i in range(50)}
+
+
+def test_only_a_missing_path_counts_as_nothing_stored(spark, tmp_path):
+    assert stored(spark, str(tmp_path / "none")) is None
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|file"):
+        stored(spark, str(tmp_path / "bad"))

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.running import record_counter
-from tidewater.streaming.runner import BATCH_COL, trigger_args
+from tidewater.streaming.runner import BATCH_COL, stored, trigger_args
 
 TOTALS = "_totals"
 
 
 def _total_before(spark: SparkSession, out: str, batch_id: int) -> int:
-    try:
-        totals = spark.read.parquet(f"{out}/{TOTALS}")
-    except Exception:  # no batch has committed yet
+    totals = stored(spark, f"{out}/{TOTALS}")
+    if totals is None:
         return 0
     row = totals.where(F.col(BATCH_COL).cast("long") < batch_id).agg(F.max("total")).first()
     return 0 if row is None or row[0] is None else int(row[0])

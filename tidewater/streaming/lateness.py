@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness
-from tidewater.streaming.runner import BATCH_COL, trigger_args
+from tidewater.streaming.runner import BATCH_COL, stored, trigger_args
 
 PROGRESS = "_progress"
 
 
 def _seen_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
     """Largest event time stored by the batches before ``batch_id`` (one number)."""
-    try:
-        prog = spark.read.parquet(f"{out}/{PROGRESS}")
-    except Exception:  # no batch has committed yet
+    prog = stored(spark, f"{out}/{PROGRESS}")
+    if prog is None:
         return None
     row = prog.where(F.col(BATCH_COL).cast("long") < batch_id).agg(F.max("max_event_ms")).first()
     return None if row is None else row[0]

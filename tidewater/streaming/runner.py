@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COL = "_batch_id"
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier batches wrote to ``path``; None if there is no such path yet. Other read errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def stream_path(path: str) -> str:
     """A path usable by a file stream source.
 
