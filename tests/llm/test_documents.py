@@ -106,14 +106,42 @@ def test_text_probabilities(docs, rows):
     assert all(r.train_tokens == total and r.base_score == pytest.approx(want[r.doc_id]) and r.score < 0 for r in got)
 
 
-def test_backoff_weights_add_up_to_one():
-    words = {b"a": 50, b"b": 30, b"c": 20}
-    numbers = {w: i + 1 for i, w in enumerate(words)}
-    pair = {(numbers[b"a"] << 19) | numbers[b"b"]: 20, (numbers[b"a"] << 19) | numbers[b"a"]: 10}
-    model = backoff.Automaton(words, pair, 100, 2)
-    rare = 1 - sum(10 ** model.arcs[i] for i in (1, 2, 3))  # what the root leaves for rare words
-    after_a = sum(10 ** model.weight(1, i) for i in (1, 2, 3)) + rare * 10 ** model.backoff[1]
-    assert after_a == pytest.approx(1)
+def test_backoff_weights_add_up_to_one(spark, monkeypatch):
+    """Scores of a plain backoff model, whose probabilities add up to one after every state, whatever tasks hold copies of."""
+    draw = random.Random(6)
+    texts = [" ".join(draw.choice("abcdefgh") + draw.choice(["", "", "x", str(draw.randrange(50))]) for _ in range(draw.randrange(30)))
+             for _ in range(200)]
+    tokens = [[*t.split(), " "] for t in texts]
+    counts = collections.Counter(
+        tuple(t[i : i + n]) for k, t in enumerate(tokens) if not backoff.held_out(k) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = [g for g in counts if len(g) == 1]
+    total, unseen = sum(counts[w] for w in words), ("unseen",)
+    arcs = {g: (c - 0.5) / (counts[g[:-1]] if len(g) > 1 else total) for g, c in counts.items() if len(g) == 1 or c > 1}
+    arcs[unseen] = 0.5 * len(words) / total
+    after = collections.defaultdict(list)
+    for g in arcs:
+        after[g[:-1]].append(g)
+
+    def p(gram):
+        if gram in arcs:
+            return arcs[gram]
+        held = after[gram[:-1]]
+        return p(gram[1:]) * (1 - sum(arcs[g] for g in held)) / (1 - sum(p(g[1:]) for g in held))
+
+    assert all(sum(p((*state, *w)) for w in [*words, unseen]) == pytest.approx(1) for state in list(after))
+    want = [sum(math.log10(p(tuple(w if (w,) in counts else "unseen" for w in t[max(0, i - 2) : i + 1]))) for i in range(len(t))) for t in tokens]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for share in (0.0, 0.01, 1.0):
+        monkeypatch.setattr(backoff, "_CACHED_SHARE", share)
+        assert {r.doc_id: r.score for r in backoff.scored(docs).collect()} == pytest.approx(dict(enumerate(want)))
+
+
+def test_rare_word_pairs_stay_learnt_in_a_large_corpus(spark):
+    """A pair seen twice counts as much beside 600,000 other tokens."""
+    pair = [k for k in range(200, 220) if not backoff.held_out(k)][:2]
+    rows = [(k, f"t{k} " * 6000) for k in range(120)] + [(k, "quiet harbour") for k in pair]
+    table, total, _ = backoff.weights(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert total > 2 * 2**18 and table.where("size > 1 and n = 2").count() == 3
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")

@@ -1,161 +1,170 @@
-"""Log-probabilities of texts from a backoff n-gram model run as a weighted automaton.
+"""Log-probabilities of texts from a backoff n-gram model kept as a distributed table.
 
-Frequent n-grams become states; their arcs carry discounted log-probabilities, and a failure arc
-leads to the next shorter state at the price of its backoff weight. One pass over a text follows
-the arcs and adds up. Words too rare for the automaton end at its root, where their weight comes
-from a distributed table of all words, so the automaton stays small whatever the corpus.
+An n-gram (state and next word) that was seen twice or more has an arc with a discounted probability; any other
+word is reached over the next shorter state, at the price of the state's backoff weight. Written as the
+difference that each n-gram makes to the sum of a text, arcs and backoff weights become one number per n-gram, so a text's
+log-probability is the sum over its n-grams that are in the table. The table grows with the corpus; tasks hold
+a copy of its most frequent part and a bitmap of what it contains, which save work and change no sum.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shingles import ascii_words
+from tidewater.llm.shingles import WordHashes, ascii_words, shingles
 from tidewater.llm.storage import saved
 
-#: Words and n-grams with more than this share of all tokens are in the automaton: 2^18 of each length at most.
-FREQUENT_SHARE = 2.0**-18
+#: Longer n-grams than single words are learnt from so many occurrences on.
+LEAST_COUNT = 2
 ORDER = 3
 DISCOUNT = 0.5
 #: The token after a text's last word; no word contains a space.
 END = b" "
-_BITS = 19
+#: Tasks hold the weights of n-grams with more than this share of all tokens: 2^20 of each length at most.
+_CACHED_SHARE = 2.0**-20
+#: Bits of a hash that choose its place in the bitmap of known n-grams (32 MB), and in one of its pieces.
+_PLACE, _PIECE = 28, 15
+#: Tokens whose n-grams are handled at once.
+_CHUNK = 2_000_000
 
 
 def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 7 == 2
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - 2**63
+def _chunks(batches, wanted=lambda doc_id: True):
+    """``doc_ids``, tokens of each text, and the hashes of all tokens, for some texts at a time."""
+    known = WordHashes()
+    for batch in batches:
+        ids, sizes, hashes, held = [], [], [], 0
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), strict=True):
+            if wanted(doc_id):
+                found = known.of([*ascii_words(text.as_py()), END])
+                ids.append(doc_id)
+                sizes.append(len(found))
+                hashes.append(found)
+                held += len(found)
+            if held > _CHUNK:
+                yield ids, np.array(sizes), np.concatenate(hashes)
+                ids, sizes, hashes, held = [], [], [], 0
+        if ids:
+            yield ids, np.array(sizes), np.concatenate(hashes)
+
+
+def _grams(sizes: np.ndarray, hashes: np.ndarray, order: int):
+    """For each length: ``keys``, the positions of those within one text, and the keys of the next shorter length.
+
+    An n-gram's key is the hash of the keys of its first and its last n - 1 words.
+    """
+    owners, shorter = np.repeat(np.arange(len(sizes)), sizes), None
+    keys = hashes
+    for n in range(1, order + 1):
+        yield n, keys, np.flatnonzero(owners[: len(keys)] == owners[n - 1 :]), shorter
+        if len(keys) < 2:
+            return
+        keys, shorter = shingles(keys, 2), keys
 
 
-def _rows(batch):
-    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-        yield doc_id, [*ascii_words(text), END]
+def _count(order: int):
+    def run(batches):
+        for _, sizes, hashes in _chunks(batches, lambda doc_id: not held_out(doc_id)):
+            for n, keys, inside, shorter in _grams(sizes, hashes, order):
+                found, first, counts = np.unique(keys[inside], return_index=True, return_counts=True)
+                at = inside[first]
+                state, rest = (np.zeros(len(at), np.uint64), found) if shorter is None else (shorter[at], shorter[at + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), n, np.int8)), pa.array(state.view(np.int64)), pa.array(rest.view(np.int64)),
+                     pa.array(counts.astype(np.int64))], ["size", "state", "rest", "n"])
 
+    return run
 
-def _count_words(batches):
-    def out():
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-    counts: Counter = Counter()
+def _keyed(batches):
     for batch in batches:
-        for doc_id, tokens in _rows(batch):
-            if not held_out(doc_id):
-                counts.update(tokens)
-            if len(counts) > 500_000:
-                yield out()
-                counts.clear()
-    yield out()
-
+        size, state, rest, n = (c.to_numpy() for c in batch.columns)
+        both = np.column_stack([state, rest]).ravel().view(np.uint64)
+        keys = np.where(size == 1, rest, shingles(both, 2)[::2].view(np.int64)) if len(size) else rest
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], ["key", "size", "state", "rest", "n"])
 
-def _count_grams(shared, order: int):
-    """N-grams of frequent words, packed into one number with the oldest word highest."""
 
-    def run(batches):
-        numbers = shared.value
-        for batch in batches:
-            found = [numbers.get(w, 0) for doc_id, tokens in _rows(batch) if not held_out(doc_id) for w in (b"", *tokens)]
-            ids = np.array(found, np.int64)
-            for n in range(2, order + 1):
-                keys, known = np.zeros(max(0, len(ids) - n + 1), np.int64), np.ones(max(0, len(ids) - n + 1), bool)
-                for k in range(n):
-                    part = ids[k : k + len(keys)]
-                    keys, known = keys << _BITS | part, known & (part > 0)
-                keys, counts = np.unique(keys[known], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], ["gram", "n"])
+def weights(docs: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
+    """The model learnt from ``docs``, its number of tokens and of different words.
 
-    return run
-
-
-class Automaton:
-    """States are n-grams packed into numbers, 0 the root; ``arcs`` holds an n-gram's log10 probability."""
-
-    def __init__(self, words: dict[bytes, int], grams: dict[int, int], total: int, order: int):
-        self.numbers = {w: i + 1 for i, w in enumerate(words)}
-        self.counts = [0, *words.values()]
-        self.total, self.order = total, order
-        self.arcs = {i: math.log10((c - DISCOUNT) / total) for i, c in enumerate(self.counts) if i}
-        self.backoff: dict[int, float] = {}
-        counts = dict(enumerate(self.counts)) | grams
-        by_state = defaultdict(list)
-        for gram in grams:
-            by_state[gram >> _BITS].append(gram)
-        # Shorter states first: their probabilities are the lower order of the longer ones.
-        for state in sorted(by_state):
-            seen = lower = 0.0
-            for gram in by_state[state]:
-                p = (grams[gram] - DISCOUNT) / counts[state]
-                seen += p
-                lower += 10 ** self.weight(self.shorter(state), gram & ((1 << _BITS) - 1))
-                self.arcs[gram] = math.log10(p)
-            self.backoff[state] = math.log10(max(1 - seen, 1e-9) / max(1 - lower, 1e-9))
-
-    @staticmethod
-    def shorter(state: int) -> int:
-        """The state without its oldest word."""
-        return state & ((1 << (max(0, state.bit_length() - 1) // _BITS * _BITS)) - 1)
-
-    def weight(self, state: int, word: int) -> float:
-        cost = 0.0
-        while state:
-            if (found := self.arcs.get(state << _BITS | word)) is not None:
-                return cost + found
-            cost += self.backoff.get(state, 0.0)
-            state = self.shorter(state)
-        return cost + self.arcs[word]
-
-    def run(self, tokens: list[bytes]) -> tuple[float, list[bytes]]:
-        """Log-probability of ``tokens`` without the root weights of the rare words, and these words."""
-        state, score, rare = 0, 0.0, []
-        arcs, backoff, numbers, shorter = self.arcs, self.backoff, self.numbers, self.shorter
-        for token in tokens:
-            word = numbers.get(token)
-            if word is None:
-                while state:
-                    score += backoff.get(state, 0.0)
-                    state = shorter(state)
-                rare.append(token)
-                continue
-            while state and (state << _BITS | word) not in arcs:
-                score += backoff.get(state, 0.0)
-                state = shorter(state)
-            state = state << _BITS | word
-            score += arcs[state]
-            # Only n-grams that have arcs of their own stay states.
-            while state and state not in backoff:
-                state = shorter(state)
-        return score, rare
-
-
-def _score(shared):
-    names = ["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "part", "rare"]
+    ``key, n, size, weight``: what an n-gram adds to the log10 probability of a text that holds it.
+    """
+    counted = docs.mapInArrow(_count(order), "size byte, state long, rest long, n long").groupBy("size", "state", "rest").agg(
+        F.sum("n").alias("n")).where((F.col("size") == 1) | (F.col("n") >= LEAST_COUNT))
+    grams = saved(counted.mapInArrow(_keyed, "key long, size byte, state long, rest long, n long"), "grams")
+    total, kinds = (x or 0 for x in grams.where("size = 1").agg(F.sum("n"), F.count("*")).first())
+    whole = F.lit(float(max(total, 1)))
+    level = grams.where("size = 1").select("key", "size", "n", ((F.col("n") - DISCOUNT) / whole).alias("p"), F.lit(0.0).alias("less"))
+    levels = []
+    for size in range(2, order + 1):
+        # All parts of an n-gram occur at least as often as itself, so both joins find their row.
+        states = level.select(F.col("key").alias("state"), F.col("n").alias("n_state"))
+        lower = level.select(F.col("key").alias("rest"), F.col("p").alias("p_lower"))
+        arcs = saved(grams.where(F.col("size") == size).join(states, "state").join(lower, "rest").select(
+            "key", "size", "n", "state", ((F.col("n") - DISCOUNT) / F.col("n_state")).alias("p"), "p_lower"), "arcs")
+        backoff = saved(arcs.groupBy("state").agg(F.log10(
+            F.greatest(1 - F.sum("p"), F.lit(1e-9)) / F.greatest(1 - F.sum("p_lower"), F.lit(1e-9))).alias("backoff")), "backoff")
+        levels.append(_weighted(level, backoff))
+        level = arcs.join(backoff, "state").select(
+            "key", "size", "n", "p", (F.log10("p_lower") + F.col("backoff")).alias("less"))
+    table = level.select("key", "size", "n", (F.log10("p") - F.col("less")).alias("weight"))
+    for other in levels:
+        table = table.unionByName(other)
+    return saved(table, "weights"), total, kinds
+
+
+def _weighted(level: DataFrame, backoff: DataFrame) -> DataFrame:
+    """An n-gram that is a state also brings its backoff weight, which arcs from it take back."""
+    return level.join(backoff.withColumnRenamed("state", "key"), "key", "left").select(
+        "key", "size", "n", (F.log10("p") - F.col("less") + F.coalesce("backoff", F.lit(0.0))).alias("weight"))
+
+
+def _bitmap(table: DataFrame) -> np.ndarray:
+    """One bit for each value of the highest bits of a key: whether the table has such a key."""
+    place = F.shiftrightunsigned("key", 64 - _PLACE)
+    pieces = table.groupBy(F.shiftright(place, _PIECE).alias("piece")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << _PIECE) - 1))).alias("bits")).toArrow()
+    out = np.zeros((1 << (_PLACE - _PIECE), 1 << (_PIECE - 3)), np.uint8)
+    for piece, bits in zip(pieces.column(0).to_pylist(), pieces.column(1).to_pylist(), strict=True):
+        out[piece] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _score(shared, order: int):
+    names = ["row", "doc_id", "held_out", "n_tokens", "known", "base", "part", "others"]
 
     def run(batches):
-        model, row = shared.value, TaskContext.get().partitionId() << 33
-        logs = {w: math.log10(model.counts[i] + 1) for w, i in model.numbers.items()}
-        for batch in batches:
-            rows = []
-            for doc_id, tokens in _rows(batch):
-                part, rare = model.run(tokens)
-                base = sum(logs.get(t, 0.0) for t in tokens)
-                rows.append((row, doc_id, held_out(doc_id), len(tokens), len(tokens) - len(rare), base, part,
-                             [_hash(w) for w in rare]))
-                row += 1
-            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            columns = zip(*rows, strict=True) if rows else [()] * 8
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        (bitmap, cached, words, base, weight), row = shared.value, TaskContext.get().partitionId() << 33
+        for ids, sizes, hashes in _chunks(batches):
+            sums, others, owners = np.zeros((3, len(ids))), [], np.repeat(np.arange(len(ids)), sizes)
+            for _, keys, inside, _ in _grams(sizes, hashes, order):
+                keys, held = keys[inside], owners[inside]
+                place = keys >> np.uint64(64 - _PLACE)
+                maybe = bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+                keys, held = keys[maybe], held[maybe]
+                at = np.minimum(np.searchsorted(cached, keys), len(cached) - 1) if len(cached) else np.zeros(len(keys), int)
+                hit = cached[at] == keys if len(cached) else np.zeros(len(keys), bool)
+                for total, values in zip(sums, (words, base, weight), strict=True):
+                    total += np.bincount(held[hit], values[at[hit]], len(ids))
+                others.append((held[~hit], keys[~hit]))
+            held, keys = (np.concatenate(x) for x in zip(*others, strict=True))
+            keys = keys[np.argsort(held, kind="stable")]
+            ends = np.cumsum([0, *np.bincount(held, minlength=len(ids))])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(ids))), pa.array(ids, pa.int64()), pa.array(map(held_out, ids), pa.bool_()),
+                 pa.array(sizes.astype(np.int64)), *map(pa.array, sums),
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64)))], names)
+            row += len(ids)
 
     return run
 
@@ -169,36 +178,25 @@ def scored(docs: DataFrame, order: int = ORDER) -> DataFrame:
     rows count and are scored each. Without training rows every token is unseen and both scores are 0.
     """
     docs = docs.select("doc_id", "text")
-    context = docs.sparkSession.sparkContext
-    words = saved(docs.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, kinds = (x or 0 for x in words.agg(F.sum("n"), F.count("*")).first())
-    least = total * FREQUENT_SHARE
-    # At most 1 / FREQUENT_SHARE rows; the same holds for the n-grams of each length.
-    frequent = {bytes(r.word): r.n for r in words.where(F.col("n") > least).orderBy(F.desc("n"), "word").collect()}
-    numbers = context.broadcast({w: i + 1 for i, w in enumerate(frequent)})
-    grams = docs.mapInArrow(_count_grams(numbers, order), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = grams.where(F.col("n") > max(1, least)).toArrow()
-    chosen = dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True))
-    model = context.broadcast(Automaton(frequent, chosen, total, order))
+    table, total, kinds = weights(docs, order)
+    is_word = F.col("size") == 1
+    table = table.select("key", "n", is_word.cast("double").alias("word"),
+                         F.when(is_word, F.log10(F.col("n") + 1)).otherwise(0.0).alias("base"), "weight")
+    frequent = F.col("n") > total * _CACHED_SHARE
+    top = table.where(frequent).drop("n").toArrow()
+    keys, *values = (top.column(i).to_numpy() for i in range(4))
+    keys = keys.view(np.uint64)
+    by_key = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast((_bitmap(table), keys[by_key], *(v[by_key] for v in values)))
 
     rows = saved(docs.mapInArrow(
-        _score(model), "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, base double, part double, "
-        "rare array<long>"), "scores")
-    known = words.where(F.col("n") <= least).mapInArrow(_hashed, "hash long, n long")
-    rare = rows.select("row", F.explode("rare").alias("hash")).join(known, "hash", "left")
+        _score(shared, order), "row long, doc_id long, held_out boolean, n_tokens long, known double, base double, part double, "
+        "others array<long>"), "scores")
+    sums = rows.select("row", F.explode("others").alias("key")).join(table.where(~frequent), "key").groupBy("row").agg(
+        F.sum("word").alias("more_known"), F.sum("base").alias("more_base"), F.sum("weight").alias("more_part"))
+    known, base, part = (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0)) for c in ("known", "base", "part"))
     unseen = math.log10(DISCOUNT * kinds / total) if total else 0.0
-    sums = rare.groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base_rare"),
-        F.sum(F.coalesce(F.log10((F.col("n") - DISCOUNT) / max(total, 1)), F.lit(unseen))).alias("rare_part"))
-    zero = F.lit(0.0)
-    return rows.drop("rare").join(sums, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("base_rare", zero) - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
-        (F.col("part") + F.coalesce("rare_part", zero)).alias("score"))
-
-
-def _hashed(batches):
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([_hash(w) for w in batch.column(0).to_pylist()], pa.int64()), batch.column(1)], ["hash", "n"])
+    return rows.drop("others").join(sums, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", known.cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (base - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
+        (part + (F.col("n_tokens") - known) * unseen).alias("score"))
