@@ -6,11 +6,10 @@ import os
 import random
 import zlib
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import backoff, decontaminate, jaccard, licences, lines, packing, quality, toxicity
-from tidewater.llm.shingles import shingles
 
 SCHEMA = "doc_id long, text string, component string"
 
@@ -207,16 +206,29 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.first_word <= 300) for r in licences.licences(docs).collect()} == {(1, "Apache-2.0", True), (5, "MIT", True)}
 
 
-def test_simhash_counts_the_bits_of_word_pairs():
-    norms = lines.normal_lines("One TWO three, one two 345\n\nÄpfel – und Birnen _ und Äpfel und Birnen\n" + "lang " * 300 + "word")
-    assert norms[:3] == [b"one two three one two 000", b"", "äpfel und birnen und äpfel und birnen".encode()]
-    norms = [norms[0], *norms[2:]]
-    words = [n.split() for n in norms]
-    signs = np.frombuffer(b"\n".join([*norms, b""]), np.uint8)
-    hashes = lines._word_hashes(signs, np.flatnonzero((signs == 32) | (signs == 10)))
-    known = dict(zip([w for line in words for w in line], hashes, strict=True))
-    assert len(set(known.values())) == len(known)
-    for line, simhash in zip(words, lines.simhashes(norms), strict=True):
-        pairs = {int(shingles(np.array([known[a], known[b]]), 2)[0]) for a, b in zip(line, line[1:])}
-        most = sum(1 << k for k in range(64) if 2 * sum(p >> k & 1 for p in pairs) > len(pairs))
-        assert most == int(simhash) % (1 << 64)
+def test_normal_lines():
+    norms = lines.normal_lines("One TWO three, one two 345\n\nÄpfel – und Birnen _ und Äpfel und Birnen")
+    assert norms == [b"one two three one two 000", b"", "äpfel und birnen und äpfel und birnen".encode()]
+
+
+def test_bands_do_not_depend_on_other_lines():
+    norms = [b"one two three one two 000", "äpfel und birnen und äpfel".encode(), b"a b c d e", b"lang " * 300 + b"word"]
+    assert [lines.bands([n]).tolist()[0] for n in norms] == lines.bands(norms).tolist()
+
+
+def test_lines_with_changed_words_are_found(spark):
+    """Nearly all lines that edit distance alone accepts are found, whatever their length."""
+    draw = random.Random(8)
+    words = ["".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(draw.randrange(3, 10))) for _ in range(3000)]
+    rows = []
+    for k in range(300):
+        line = [draw.choice(words) for _ in range((10, 20, 50, 100)[k % 4])]
+        copy = list(line)
+        for _ in range(max(1, len(line) // 12)):
+            copy[draw.randrange(len(line))] = draw.choice(words)
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = docs.selectExpr("doc_id div 2 as pair", "text").groupBy("pair").agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    near = {r.pair for r in pairs.where("100 * levenshtein(a, b) <= 15 * greatest(length(a), length(b))").collect()}
+    found = {r.doc_id // 2 for r in lines.repeated_lines(docs).where("not kept").collect()}
+    assert len(near) > 200 and found <= near and len(found) >= 0.97 * len(near)

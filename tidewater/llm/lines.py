@@ -1,15 +1,14 @@
 """Lines that repeat, exactly or nearly, across and within documents.
 
-Normalised lines get a SimHash of their distinct pairs of neighbouring words. Lines whose SimHashes differ
-in at most two bits agree in two of four blocks, so they meet in a join on block pairs; edit
-similarity confirms them. One occurrence of each connected group stays. SimHashes are counted over Arrow
-batches, which takes a small part of the time that built-in functions need; the rest are built-in functions.
+Normalised lines get MinHashes of their four-byte runs, five to a band. Lines that share one of 20 bands
+meet; edit similarity confirms them. One occurrence of each connected group stays. MinHashes are
+taken over Arrow batches, which takes a small part of the time that built-in functions need; the rest are
+built-in functions.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import linked
-from tidewater.llm.shingles import shingles
 from tidewater.llm.storage import saved
 
 #: Shorter lines recur naturally and stay as they are.
@@ -27,10 +25,11 @@ LEAST_WORDS = 5
 EDITS = 15
 #: A few edits are looked for first, as this takes time in proportion to the length only.
 _FEW_EDITS = 16
-#: Bytes of lines whose SimHashes are counted at once.
+#: Two lines that share 70 % of their runs of four bytes, as most do after EDITS in whole words, share a band
+#: with a probability of 97 %; with unrelated lines, which share a tenth, it is 1 in 5,000.
+BANDS, ROWS = 20, 5
+#: Bytes of lines whose MinHashes are taken at once.
 _CHUNK = 1_000_000
-#: Base of the polynomial word hashes; any large odd number.
-_BASE = 0x9E6C63D0876A9A35
 #: Characters beyond ASCII that are neither letters nor digits.
 _SIGNS = re.compile(r"[^\x00-\x7F\w]")
 #: For UTF-8 bytes: digits become 0, other ASCII signs except the line feed a space.
@@ -45,50 +44,42 @@ def normal_lines(text: str) -> list[bytes]:
     return [b" ".join(line.split()) for line in text.encode().translate(_PLAIN).split(b"\n")]
 
 
-def _word_hashes(signs: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the words that stop at ``ends``: differences of one running polynomial over all ``signs``."""
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    powers, inverse = (np.cumprod(np.full(len(signs), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    total = np.cumsum((signs.astype(np.uint64) + np.uint64(1)) * powers)
-    before = np.where(starts > 0, total[starts - 1], np.uint64(0))
-    return (total[ends - 1] - before) * inverse[starts]
-
-
-def simhashes(norms: list[bytes]) -> np.ndarray:
-    """For each normalised line, of two words at least, the bits that most hashes of its neighbouring word pairs have set.
-
-    Each pair of words counts once, or a frequent pair would make long lines look alike.
-    """
+def bands(norms: list[bytes]) -> np.ndarray:
+    """``BANDS`` keys for each normalised line, of four bytes at least; keys of different bands differ."""
     signs = np.frombuffer(b"\n".join([*norms, b""]), np.uint8)
-    ends = np.flatnonzero((signs == 32) | (signs == 10))
-    last = signs[ends] == 10
-    owners = (np.cumsum(last) - last).astype(np.uint64)
-    inside = ~last[:-1]
-    pairs, owners = shingles(_word_hashes(signs, ends), 2)[inside], owners[:-1][inside]
-    marks = owners << np.uint64(40) | pairs >> np.uint64(24)
-    order = np.argsort(marks)
-    order = order[np.diff(marks[order], prepend=~marks[order[0]]) != 0]
-    pairs, owners = pairs[order], owners[order]
-    starts = np.flatnonzero(np.diff(owners, prepend=~owners[0]))
-    counts = np.diff(starts, append=len(owners)).astype(np.uint64)
-    out = np.zeros(len(starts), np.uint64)
-    for k in map(np.uint64, range(32)):  # counts bits k and k + 32 in the two halves of one sum
-        ones = np.add.reduceat(pairs >> k & np.uint64(0x0000000100000001), starts)
-        for half in map(np.uint64, (0, 32)):
-            most = 2 * (ones >> half & np.uint64(0xFFFFFFFF)) > counts
-            out |= most.astype(np.uint64) << (k + half)
+    ends = np.flatnonzero(signs == 10)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    runs = np.zeros(len(signs) - 3, np.uint32)
+    for k in range(4):
+        runs = runs << np.uint32(8) | signs[k : k + len(runs)]
+    for shift, odd in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        runs = (runs ^ runs >> np.uint32(shift)) * np.uint32(odd)
+    # Every second span lies between two lines and is left out.
+    spans = np.column_stack([starts, ends - 3]).ravel()
+    draws = np.random.default_rng(1).integers(0, 1 << 32, (BANDS, ROWS, 2), np.uint32)
+    out = np.empty((len(norms), BANDS), np.uint64)
+    for band, draw in enumerate(draws):
+        key = np.full(len(norms), band, np.uint64)
+        for mask, factor in draw:
+            low = np.minimum.reduceat((runs ^ mask) * (factor | np.uint32(1)), spans)[::2]
+            key = (key ^ low) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(29)
+        out[:, band] = key
     return out.view(np.int64)
 
 
-def with_simhash(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0), ``id`` (a digest of the normalised line), ``norm`` and ``simhash`` of lines that are long enough."""
+def with_bands(docs: DataFrame) -> DataFrame:
+    """``doc_id, line`` (from 0), ``id`` (a digest of the normalised line), ``norm`` and ``bands`` of lines that are long enough."""
 
     def rows(held):
         doc_ids, numbers, norms = zip(*held, strict=True)
+        keys = pa.array(bands(norms).ravel())
         return pa.RecordBatch.from_arrays(
             [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
              pa.array([xxhash.xxh3_128_digest(n) for n in norms], pa.binary()),
-             pa.array(norms, pa.binary()).cast(pa.string()), pa.array(simhashes(norms))], ["doc_id", "line", "id", "norm", "simhash"])
+             pa.array(norms, pa.binary()).cast(pa.string()),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(norms) + 1, dtype=np.int32) * BANDS), keys)],
+            ["doc_id", "line", "id", "norm", "bands"])
 
     def run(batches):
         for batch in batches:
@@ -105,24 +96,19 @@ def with_simhash(docs: DataFrame) -> DataFrame:
             if held:
                 yield rows(held)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, id binary, norm string, simhash long")
-
-
-def _block(simhash: Column, k: int) -> Column:
-    return F.shiftrightunsigned(simhash, 16 * k).bitwiseAND(F.lit(0xFFFF))
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, id binary, norm string, bands array<long>")
 
 
 def _similar(a: Column, b: Column) -> Column:
-    """Whether two structs ``norm, simhash`` agree in two blocks and have few edits between them."""
-    differing = a["simhash"].bitwiseXOR(b["simhash"])
-    equal = sum((F.when(_block(differing, k) == 0, 1).otherwise(0) for k in range(4)), F.lit(0))
+    """Whether two structs ``norm, bands`` share a band and have few edits between them."""
+    met = F.arrays_overlap(a["bands"], b["bands"])
     a, b = a["norm"], b["norm"]
     most = F.floor(F.greatest(F.length(a), F.length(b)) * EDITS / 100).cast("int")
 
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", a, b, edits) >= 0  # -1: more edits than that
 
-    return (equal >= 2) & (within(F.least(most, F.lit(_FEW_EDITS))) | within(most))
+    return met & (within(F.least(most, F.lit(_FEW_EDITS))) | within(most))
 
 
 def _search(blocks: DataFrame) -> DataFrame:
@@ -143,15 +129,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = saved(with_simhash(docs), "lines")
-    distinct = lines.groupBy("id").agg(F.first("simhash").alias("simhash"), F.first(F.length("norm")).alias("size"))
-    pairs = F.array(*(F.shiftleft(_block(F.col("simhash"), i), 16).bitwiseOR(_block(F.col("simhash"), j)) + (k << 32)
-                      for k, (i, j) in enumerate(combinations(range(4), 2))))
-    keyed = distinct.select(F.explode(pairs).alias("key"), "id", "size")
+    lines = saved(with_bands(docs), "lines")
+    distinct = lines.groupBy("id").agg(F.first("bands").alias("bands"), F.first(F.length("norm")).alias("size"))
+    keyed = distinct.select(F.explode("bands").alias("key"), "id", "size")
     shared = keyed.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
     keyed = saved(keyed.join(shared, "key", "left_semi"), "keyed")
     texts = lines.join(keyed.select("id").distinct(), "id", "left_semi")
-    data = saved(texts.groupBy("id").agg(F.first(F.struct("norm", "simhash")).alias("data")), "texts")
+    data = saved(texts.groupBy("id").agg(F.first(F.struct("norm", "bands")).alias("data")), "texts")
     groups = linked(
         keyed, data,
         lambda found: found.where(_similar(F.col("a_data"), F.col("b_data"))).select("a", "b"),
