@@ -206,6 +206,29 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.first_word <= 300) for r in licences.licences(docs).collect()} == {(1, "Apache-2.0", True), (5, "MIT", True)}
 
 
+def test_licence_texts_and_headers(spark):
+    gnu = ("you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation{} "
+           "either version {} of the License, or\n * (at your option) any later version.")
+    bsd = ("2. Redistributions in binary form must reproduce the above copyright notice in the documentation and/or other materials provided "
+           "with the distribution.\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"")
+    third = ("3. Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission.\n")
+    texts = {
+        "MIT": ["This project is Licensed under the MIT License - see LICENSE", "made available under the terms of the MIT license",
+                "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+                "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
+                "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons"],
+        "GPL-3.0": [gnu.format("General Public License", ",", 3), "It is distributed under the GNU General Public License v3.0"],
+        "GPL-2.0": [gnu.format("General Public License", ";", 2)], "LGPL-3.0": [gnu.format("Lesser General Public License", ",", 3)],
+        "LGPL-2.1": [gnu.format("Lesser General Public License", ";", 2.1)], "AGPL-3.0": [gnu.format("Affero General Public License", ",", 3)],
+        "BSD-2-Clause": [bsd.format("")], "BSD-3-Clause": [bsd.format(third)], "Apache-2.0": ["// SPDX-License-Identifier: Apache-2.0"],
+        "CC-BY-SA-4.0": ["Photos are available under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+        None: ["The museum is open to the public under the terms of the city council", "a licence to fish in the river"]}
+    rows = [(name, text) for name, held in texts.items() for text in held]
+    got = licences.licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in got} == {(i, name) for i, (name, _) in enumerate(rows) if name}
+
+
 def test_normal_lines():
     norms = lines.normal_lines("One TWO three, one two 345\n\nÄpfel – und Birnen _ und Äpfel und Birnen")
     assert norms == [b"one two three one two 000", b"", "äpfel und birnen und äpfel und birnen".encode()]
