@@ -19,6 +19,21 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_wrappers_do_not_mark_the_page(spark):
+    text = "The river rose by two metres in the night and the bridge at the mill was closed to all traffic."
+    parts = f"<nav><a href=/>Home</a></nav><h1>Flood</h1><p>{text}</p><p>{text}</p><div class=comments><p>Well written, thank you.</p></div>"
+    want = f"Flood\n\n{text}\n\n{text}"
+    bodies = [
+        (f"<form id=aspnetForm>{parts}</form>", want), (f"<div class='layout has-sidebar'>{parts}</div>", want),
+        (f"<div class='page sidebar'>{parts}</div>", want),
+        (f"<form><article><p>{text}</p></article><footer>Imprint</footer></form>", text),
+        (f"<div id=modal-root><main><p>{text}</p></main></div>", text),
+        (f"<article><p>{text}</p></article><div id=comments><article class=comment><p>{text}</p></article></div>", text),
+        (f"<div class=widget><p>{text * 10}</p></div>", text * 10)]
+    pages = spark.createDataFrame([(i, "u", f"<html><body>{b}</body></html>") for i, (b, _) in enumerate(bodies)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.extracted(pages).collect()} == {i: t for i, (_, t) in enumerate(bodies)}
+
+
 def test_archives_round_trip(spark):
     long = "ä" * 80
     rows = [(5, "u", long), (3, "v w", long), (9, None, long), (1, "x", "short"), (2, "x", "short"), (4, "y", None)]

@@ -29,6 +29,8 @@ _NAMES = frozenset(
     "pagination popup promo promoted promotion related replies reply respond search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names like has-sidebar tell what is beside or inside a part, not what it is.
+_ABOUT = re.compile(r"\b(?:has|no|with|without)[-_][A-Za-z]+")
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "marked")
 #: Blocks labelled by hand: the features in their order (links: share of linked words), then 1 for main text.
@@ -41,29 +43,45 @@ LABELLED = [
     (3, 1, 30, 0, 2, 1, 0, 0), (12, 0.9, 10, 1, 11, 0.8, 0, 0), (7, 0.8, 6, 1, 0, 0, 0, 0), (4, 1, 5, 1, 50, 0, 0, 0),
     (1, 1, 0, 0, 1, 1, 1, 0), (9, 0, 1, 1, 8, 0, 1, 0), (40, 0, 60, 0, 20, 0, 1, 0), (120, 0, 80, 0, 70, 0, 1, 0),
     (12, 0.2, 90, 0, 0, 0, 1, 0), (3, 0, 0, 0, 0, 0, 1, 0), (25, 0.1, 12, 0, 30, 0, 1, 0), (6, 0, 70, 0, 0, 0, 1, 0),
+    (160, 0, 140, 0, 150, 0, 1, 1), (220, 0, 60, 0, 180, 0, 1, 1), (180, 0.05, 200, 0, 40, 0, 1, 1), (300, 0, 0, 0, 0, 0, 1, 1),
 ]
 
 
 class Blocks(HTMLParser):
-    """``blocks``: text, words, linked words and mark of each flat block of a page."""
+    """``blocks``: text, words, linked words and mark of each flat block of a page.
+
+    A form or named part that holds the page's title or navigation and most of its unlinked words is a wrapper
+    around the page and marks nothing.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, hidden, marked
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, hidden, parts around it that mark it
+        self.marks: list[tuple[int, ...]] = []  # of each block
+        self.parts = 0
+        self.wrappers: set[int] = set()
         self.text: list[str] = []
         self.linked = self.links = 0
         self.feed(html)
         self.close()
         self._end_block()
+        plain = [words - linked for _, words, linked, _ in self.blocks]
+        inside = dict.fromkeys(self.wrappers, 0)
+        for marks, words in zip(self.marks, plain, strict=True):
+            for part in inside.keys() & set(marks):
+                inside[part] += words
+        wrappers = {part for part, words in inside.items() if 2 * words > sum(plain)}
+        self.blocks = [(*b[:3], not wrappers.issuperset(marks)) for b, marks in zip(self.blocks, self.marks, strict=True)]
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, ())
 
     def _end_block(self):
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), self.linked, self._state()[1]))
+            self.blocks.append((" ".join(words), len(words), self.linked, False))
+            self.marks.append(self._state()[1])
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -73,15 +91,24 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        hidden, marked = self._state()
+        hidden, marks = self._state()
         if tag == "body":
-            hidden = marked = False
-        elif not marked:
-            names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
+            hidden, marks = False, ()
+        else:
+            if tag in ("h1", "nav"):
+                self.wrappers.update(p for p in marks if p > 0)
+            names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(_ABOUT.sub("", v))}
             within = any(t in ("article", "main") for t, *_ in self.open)
-            marked = tag in _ASIDE or (tag == "header" and not within) or (
-                tag not in ("html", "body", "article", "main") and not (within and tag == "header") and bool(names & _NAMES))
-        self.open.append((tag, hidden or tag in _HIDDEN, marked))
+            if tag in ("article", "main"):
+                # An article in another one, or one named so, is a comment or a teaser.
+                if tag == "main" or not (within or names & _NAMES):
+                    marks = ()
+            elif tag in _ASIDE or (tag == "header" and not within) or (
+                    tag != "html" and not (within and tag == "header") and names & _NAMES):
+                self.parts += 1
+                # Only forms and parts marked by their names can be wrappers; the others get negative numbers.
+                marks = (*marks, self.parts if tag == "form" or tag not in _ASIDE | {"header"} else -self.parts)
+        self.open.append((tag, hidden or tag in _HIDDEN, marks))
         self.links += tag == "a"
 
     def handle_startendtag(self, tag, attrs):
