@@ -1,8 +1,11 @@
 """Main texts and archives of web pages. All pages are made up for the tests."""
 
 import hashlib
+import json
 import zipfile
 
+import pyarrow as pa
+
 from tidewater.llm import html, warc
 
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>"</script></head><body><nav><a href=/>Home</a></nav>
@@ -43,6 +46,17 @@ def test_archives_round_trip(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(rows)
 
 
+def test_damaged_payloads_show_in_the_result(tmp_path):
+    """The record is damaged on purpose: its payload isn't the one that its digest was taken of."""
+    data = warc.record(1, "u", b"damaged", hashlib.sha256(b"original").hexdigest(), None, "1970-01-01T00:00:00Z")
+    path = tmp_path / "a.wacz"
+    with zipfile.ZipFile(path, "w") as archive:
+        archive.writestr(warc.RECORDS, data)
+        archive.writestr(warc.INDEX, json.dumps({"page_id": 1, "offset": 0, "length": len(data), "refers_to": None}) + "\n")
+    (got,) = next(warc._read([pa.RecordBatch.from_pydict({"path": [path.as_uri()], "start": [0]})])).to_pylist()
+    assert (got["payload_bytes"], got["payload_digest"], got["intact"]) == (7, hashlib.sha256(b"damaged").hexdigest(), False)
+
+
 def test_directory_with_zip64_fields(tmp_path):
     path = str(tmp_path / "a.zip")
     with zipfile.ZipFile(path, "w") as archive:

@@ -165,17 +165,20 @@ def _read(batches):
             records, _ = archive.member(RECORDS)
             for entry in map(json.loads, index):
                 warc, http, payload = parse_record(archive.read(records + entry["offset"], entry["length"]))
-                digest = warc["WARC-Payload-Digest"].removeprefix("sha256:")
-                intact = warc["WARC-Type"] == "revisit" or hashlib.sha256(payload).hexdigest() == digest
-                rows.append((entry["page_id"], int(http["Content-Length"]), digest, warc["WARC-Type"], entry["refers_to"], intact))
+                size, digest = int(http["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha256:")
+                stated = size, digest
+                if warc["WARC-Type"] != "revisit":
+                    size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+                rows.append((entry["page_id"], size, digest, warc["WARC-Type"], entry["refers_to"], (size, digest) == stated))
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """A row per record of ``archives`` (``path, records``): ``page_id, payload_bytes, payload_digest`` (SHA-256 of
-    the full payload, also for revisits), ``record_type, refers_to`` and ``intact`` (the payload matches its digest)."""
+    """A row per record of ``archives`` (``path, records``): ``page_id, payload_bytes, payload_digest`` (SHA-256) of
+    the payload as read, or for revisits as stated by the record, ``record_type, refers_to`` and ``intact`` (the payload
+    matches what the record states)."""
     spans = archives.select("path", F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(_SPAN))).alias("start"))
     return spans.repartition("path", "start").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean")
