@@ -78,7 +78,7 @@ def test_contamination(spark, docs):
     bench = spark.createDataFrame([(10, item), (9, "short one"), (7, None), (8, "..."), (None, "say")], "item_id long, text string")
     got = {r.doc_id: r for r in decontaminate.contamination(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()}
     assert [(got[i].n_words, got[i].n_hit, got[i].n_items, got[i].contaminated) for i in range(1, 6)] == [
-        (14, 12, 1, True), (9, 0, 0, False), (0, 0, 0, False), (6, 4, 1, True), (10, 10, 1, True)]
+        (14, 12, 1, True), (9, 0, 0, False), (0, 0, 0, False), (6, 5, 1, True), (10, 10, 1, True)]
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 

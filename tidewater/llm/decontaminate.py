@@ -97,7 +97,8 @@ def _find(shared):
                 k = int(np.searchsorted(offsets, place, "right")) - 1
                 start = place - int(offsets[k])
                 found[k][0].append((start, start + length))
-                found[k][1].add(name)
+                if name is not None:
+                    found[k][1].add(name)
 
     def run(batches):
         items = shared.value
@@ -137,16 +138,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     exclusive, that windows of ``benchmark`` cover) and ``items`` (item_ids with a window there, as strings).
 
     Null and wordless texts have no words, hits or items; likewise items without words match nothing. An item
-    without item_id is not searched for. Repeated rows are each judged alike; other columns are ignored.
+    without item_id counts for ``hits`` only. Repeated rows are each judged alike; other columns are ignored.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
-    named = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
+    sought = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     state = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema)
     for k in range(passes):
-        part = named.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toArrow()
+        part = sought.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).toArrow()
         rows = list(zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True))
         shared = docs.sparkSession.sparkContext.broadcast(Items(rows, window))
         state = state.mapInArrow(_find(shared), kinds)
