@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import backoff, decontaminate, jaccard, licences, lines, packing, quality, toxicity
 
 SCHEMA = "doc_id long, text string, component string"
@@ -82,6 +83,17 @@ def test_contamination(spark, docs):
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_pipeline_judges_rows_by_their_own_text(spark, tmp_path):
+    text, other, leak = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    docs = spark.createDataFrame([(5, text), (5, text), (7, text), (None, text), (5, other), (None, leak), (8, leak), (None, None)],
+                                 "doc_id long, text string")
+    once = corpus_pipeline.without_copies(spark, docs, "")
+    assert collections.Counter(map(tuple, once.collect())) == collections.Counter([(5, text), (5, other), (8, leak), (None, None)])
+    spark.createDataFrame([(None, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert clean.count() == 6 and clean.where(F.col("text") == leak).count() == 0
+
+
 def test_quality_statistics(docs, rows, spark):
     labels = spark.createDataFrame([(i, i % 5 > 0, None) for i in range(40)], "doc_id long, good boolean, toxic int")
     got = quality.rated(docs, labels.selectExpr("doc_id", "cast(good as int) as quality")).collect()
