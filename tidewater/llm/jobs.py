@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import backoff, decontaminate, html, jaccard, licences, lines, packing, quality, toxicity, warc
+from tidewater.llm import (
+    backoff, decontaminate, divergence, html, jaccard, licences, lines, minhash, packing, quality, toxicity, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,13 @@ def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that repeats exactly or nearly in the documents, and which occurrence is kept."""
     return lines.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by three-word shingles at a Jaccard similarity of 0.85, and which one is kept."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"))
