@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -46,26 +47,31 @@ def linked(
     data: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     search: Callable[[DataFrame], DataFrame],
-    compatible: Callable[[Column, Column], Column],
+    percent: int,
     shared_keys: Callable[[Column], Column],
 ) -> DataFrame:
     """``id, component`` of rows connected by verified links.
 
     ``keyed`` holds distinct ``key, id, size``; two rows that can be linked share at least
-    ``shared_keys(smaller size)`` keys, and ``compatible`` rejects pairs by their sizes alone.
+    ``shared_keys(smaller size)`` keys, and the smaller size is at least ``percent`` / 100 of the larger.
     ``data`` (``id, data``) is what they are compared by. ``verify`` takes pairs ``a, b`` with
     ``a_data, b_data`` and keeps the true links.
 
-    First every row is compared with its hub: of the smallest rows of its keys, the one it meets
-    most. This joins large groups of copies with one comparison a row. Rows with one hub are a
-    family. All families that share enough keys and aren't yet connected throughout are then
+    First every row is compared with its hub: of the smallest rows of its keys, taking rows of like size
+    only, the one it meets most. This joins large groups of copies with one comparison a row. Rows with one
+    hub are a family, so a key has few families however many rows hold it. All families that share enough keys and aren't yet connected throughout are then
     compared block by block, so no link is lost and no pairs are listed: ``search`` takes
     ``left, right``, arrays of up to ``BLOCK`` structs ``id, component, data``, and returns links
     ``a, b`` that connect whatever is similar across them.
     """
-    hubs = keyed.groupBy("key").agg(F.min(F.struct("id", "size")).alias("hub"))
+    def compatible(a: Column, b: Column) -> Column:
+        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+    # Sizes of one class are compatible.
+    sized = keyed.withColumn("class", F.floor(F.log("size") / math.log(100 / percent)))
+    hubs = sized.groupBy("key", "class").agg(F.min(F.struct("id", "size")).alias("hub"))
     met = (
-        keyed.join(hubs, "key")
+        sized.join(hubs, ["key", "class"])
         .where((F.col("hub.id") != F.col("id")) & compatible(F.col("hub.size"), F.col("size")))
         .groupBy(F.col("hub.id").alias("a"), F.col("id").alias("b"))
         .agg(F.count("*").alias("n"))

@@ -278,7 +278,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
         sets,
         lambda pairs: pairs.select("a", "b", "a_data", "b_data").mapInArrow(_verify(percent), "a long, b long"),
         lambda blocks: blocks.mapInArrow(_search_blocks(percent), "a long, b long"),
-        lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent,
+        percent,
         lambda size: 1 + _extra_column(size),
     )
     placed = copies.join(groups, F.col("first") == groups["id"], "left").select(

@@ -140,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         keyed, data,
         lambda found: found.where(_similar(F.col("a_data"), F.col("b_data"))).select("a", "b"),
         _search,
-        lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * (100 - EDITS),
+        100 - EDITS,
         lambda size: F.lit(1))
     placed = lines.select("doc_id", "line", "id").join(groups, "id", "left").select(
         "doc_id", "line", F.coalesce("component", "id").alias("group"))

@@ -1,9 +1,10 @@
 """Near-duplicate documents by an inverted join of their MinHash signatures.
 
 A signature has ``COORDINATES`` values; of each, two texts have the same with a probability equal to
-their Jaccard similarity. Documents are posted under the values of their first coordinates. Two that agree in
-``LEAST_EQUAL`` coordinates must meet under several of these, so the others need no postings: they are
-skipped in the join and only looked up for documents that met. The pairs left are confirmed on full shingle sets.
+their Jaccard similarity. Values that no other document has are dropped, and with them all documents that can't agree
+with any in ``LEAST_EQUAL`` coordinates. The others are posted under their rarest values only: documents that agree
+that often must meet there too, so long lists, as of passages that many documents share, are skipped. Collisions of
+documents that met are then counted over all coordinates, and the pairs left confirmed on full shingle sets.
 """
 
 from __future__ import annotations
@@ -13,18 +14,17 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import components, linked
 from tidewater.llm.shingles import WordHashes, ascii_words, shingle_set
 from tidewater.llm.storage import saved
 
-#: Of 24 values, fewer than 12 agree in one of 100,000 pairs at a similarity of 0.85, and in none to speak of above.
-COORDINATES, LEAST_EQUAL = 24, 12
-#: Posted coordinates in which two such documents agree at least, and how many must be posted for that.
-MEETINGS = 6
-POSTED = COORDINATES - LEAST_EQUAL + MEETINGS
+#: Of 40 values, fewer than 24 agree in one of 40,000 pairs at a similarity of 0.85, and in far fewer above.
+COORDINATES, LEAST_EQUAL = 40, 24
+#: Posted coordinates in which two such documents agree at least.
+MEETINGS = 2
 #: A set of shingles that makes up a larger share of all rows is joined by broadcast; there are fewer than 1,000.
 _HOT_SHARE = 0.001
 _MASKS, _FACTORS, _MARKS = np.random.default_rng(3).integers(0, 1 << 64, (3, COORDINATES), np.uint64)
@@ -43,9 +43,10 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def colliding(query: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Which rows of ``members`` agree with ``query`` in at least ``LEAST_EQUAL`` coordinates.
 
-    Collisions are counted over the posted coordinates; the others are skipped unless enough met there.
+    Those that don't agree in any of the first ones are skipped, as too few are left.
     """
-    met = np.flatnonzero(np.count_nonzero(members[:, :POSTED] == query[:POSTED], axis=1) >= MEETINGS)
+    first = COORDINATES - LEAST_EQUAL + 1
+    met = np.flatnonzero((members[:, :first] == query[:first]).any(axis=1))
     return met[np.count_nonzero(members[met] == query, axis=1) >= LEAST_EQUAL]
 
 
@@ -70,16 +71,17 @@ def signed(docs: DataFrame, width: int) -> DataFrame:
 
 
 class _Texts:
-    """Signatures and shingle sets of texts, kept for as long as a few blocks are compared."""
+    """Signatures and shingle sets of the texts seen last."""
 
     def __init__(self, width: int):
-        self.width, self.hashes, self.known = width, WordHashes(), {}
+        self.width, self.hashes, self.known, self.held = width, WordHashes(), {}, 0
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         if text not in self.known:
-            if len(self.known) > 500:
-                self.known.clear()
+            if self.held > 5_000_000:
+                self.known, self.held = {}, 0
             shingles = shingle_set(self.hashes.of(ascii_words(text.encode())), self.width)
+            self.held += len(shingles)
             self.known[text] = signature(shingles), shingles
         return self.known[text]
 
@@ -156,20 +158,24 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 85) -> DataF
     firsts = saved(texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "firsts")
 
     one_each = texts.join(firsts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"])
-    posted = saved(
-        one_each.select(F.explode(F.slice("signature", 1, POSTED)).alias("key"), F.col("doc_id").alias("id"), "size").distinct(),
-        "postings")
-    shared = posted.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
-    posted = saved(posted.join(shared, "key", "left_semi"), "shared")
-    often = posted.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= MEETINGS).select("id")
-    posted = saved(posted.join(often, "id", "left_semi"), "postings")
+    values = saved(one_each.select(F.explode("signature").alias("key"), F.col("doc_id").alias("id")).distinct(), "values")
+    shared = values.join(values.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    by_rarity = Window.partitionBy("id").orderBy("n", "key")
+    # Of all coordinates the rarest are posted, but a value of one document alone meets no other.
+    posted = (
+        shared.withColumns({"shared": F.count("*").over(Window.partitionBy("id")), "place": F.row_number().over(by_rarity)})
+        .where(F.col("place") <= F.col("shared") - LEAST_EQUAL + MEETINGS).select("key", "id"))
+    sizes = one_each.groupBy(F.col("doc_id").alias("id")).agg(F.max("size").alias("size"))
+    posted = saved(posted.join(sizes, "id"), "postings")
     data = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("data")).where("data is not null")
+    # Comparing takes long for few bytes, so blocks are dealt to all tasks, and not merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = saved(data.join(posted.select("id").distinct(), "id", "left_semi"), "texts")
     groups = linked(
         posted, data,
         lambda pairs: pairs.select("a", "b", "a_data", "b_data").mapInArrow(_verify(width, percent), "a long, b long"),
-        lambda blocks: blocks.mapInArrow(_search(width, percent), "a long, b long"),
-        lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * percent,
+        lambda blocks: blocks.repartition(tasks).mapInArrow(_search(width, percent), "a long, b long"),
+        percent,
         lambda _: F.lit(MEETINGS))
 
     # Texts of one document that first occur in different ones connect these.
