@@ -116,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Column, float]:
 
 
 def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (``doc_id, text``): the statistics, ``base_failed``, ``score`` and ``kept``.
+    """Per row of ``docs`` (``doc_id, text``): the statistics, ``base_failed``, ``kept`` and ``score``.
 
     ``base_failed``: under 50 words, or more than half of them in repeated three-word windows. ``kept``: passed that, and
     the mean log-likelihood ratio (``score``, null without words) reaches the threshold. Without trusted texts the
@@ -128,4 +128,5 @@ def rated(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         likelihood_ratio(F.col("words"), ratios).alias("score"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.lit(True) if least is None else F.col("score") >= least))
+    ).select("*", (~F.col("base_failed") & (F.lit(True) if least is None else F.col("score") >= least)).alias("kept")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
