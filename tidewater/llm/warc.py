@@ -180,7 +180,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     the payload as read, or for revisits as stated by the record, ``record_type, refers_to`` and ``intact`` (the payload
     matches what the record states)."""
     spans = archives.select("path", F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(_SPAN))).alias("start"))
-    return spans.repartition("path", "start").mapInArrow(
+    # The list of spans is small, so without a number of tasks it would be merged into one.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(tasks, "path", "start").mapInArrow(
         _read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean")
 
 
