@@ -15,6 +15,8 @@ WIDTH, PERCENT = 5, 75
 #: Bands of one MinHash each. A window is at most three times a template's shingles, so one that
 #: holds it entirely is missed with a probability of (2/3)^32, about two in a million.
 BANDS = 32
+#: Templates up to this size in all their bands are sent to every task; beyond that windows are shuffled to them.
+BROADCAST_BYTES = 64_000_000
 
 #: Names that short notices give to licences.
 NAMES = [
@@ -124,6 +126,8 @@ def licences(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     step = F.greatest(F.lit(1), F.pow(F.lit(2), F.ceil(F.log2(F.size("shingles")))).cast("int") / 2).cast("int")
     keys = known.select("licence", "shingles", "least", step.alias("step"), F.explode(_bands(F.col("shingles"))).alias("key"))
     share = F.size(F.array_intersect("shingles", "window")) / F.size("shingles")
+    if 8 * BANDS * sum(len(x) for _, x in rows) <= BROADCAST_BYTES:
+        keys = F.broadcast(keys)
     found = banded.join(keys, ["step", "key"]).select("doc_id", "licence", "first_word", "least", share.alias("containment"))
     best = F.max(F.struct("containment", (-F.col("first_word")).alias("at"))).alias("best")
     return found.where((F.col("containment") * 100 >= PERCENT) & (F.col("containment") > F.col("least"))).groupBy("doc_id", "licence").agg(best).select(
