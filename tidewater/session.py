@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that can change at run time on a session someone else created.
 RUNTIME_CONF = {
@@ -76,6 +76,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that it is computed once and survives lost executors."""
+    path = job_dir(df.sparkSession, name) + "/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 EXECUTOR_MODULES = ["tidewater.operators.processors", "tidewater.operators.running", "tidewater.operators.feeds",
                     "tidewater.operators.custom", "tidewater.plans.user_functions", "tidewater.sinks.custom",
