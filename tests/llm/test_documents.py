@@ -267,3 +267,11 @@ def test_lines_with_changed_words_are_found(spark):
     near = {r.pair for r in pairs.where("100 * levenshtein(a, b) <= 15 * greatest(length(a), length(b))").collect()}
     found = {r.doc_id // 2 for r in lines.repeated_lines(docs).where("not kept").collect()}
     assert len(near) > 200 and found <= near and len(found) >= 0.97 * len(near)
+
+
+def test_lines_of_rows_that_share_a_doc_id(spark):
+    line, own = "the river rose in the night and fell", "a line that no other text of all these has"
+    rows = [(1, line, 7), (1, f"{line}\n{own}", 8), (None, f"{own} twice over indeed\nx", 9), (None, None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped int").coalesce(1)
+    got = sorted(map(tuple, lines.without_repeats(docs).collect()), key=lambda r: r[2])
+    assert got == [(None, None, 1), (1, line, 7), (1, own, 8), (None, f"{own} twice over indeed\nx", 9)]

@@ -66,3 +66,36 @@ def test_directory_with_zip64_fields(tmp_path):
     members = warc.StoredZip(path)
     assert [members.read(*members.member(n)) for n in ("one", "two")] == [b"first", b"second"]
     assert warc.StoredZip._zip64(b"\x01\x00\x08\x00" + (2**33).to_bytes(8, "little"), 5, 6, 0xFFFFFFFF) == [5, 6, 2**33]
+
+
+def test_broken_markup():
+    text = "The river rose by two metres in the night and the bridge at the mill was closed to all traffic."
+    pages = {
+        f"<p>{text}<![foo bar]><p>{text}": [(text, False), (text, False)],
+        f"<title>T</title><p>{text}": [(text, False)],
+        f"<head><title>T</title><meta charset=utf-8><h1>Flood</h1><p>{text}": [("Flood", False), (text, False)],
+        f"<p class=advert>Buy now<p>{text}": [("Buy now", True), (text, False)],
+        f"<ul><li class=advert>Buy now<ul><li>More</ul><li>{text}</ul>": [("Buy now", True), ("More", True), (text, False)],
+        f"<table><tr><td class=advert>Buy now<td>{text}<tr><td>{text}</table>": [("Buy now", True), (text, False), (text, False)],
+        f"<p class=advert>Buy <b>now<div>{text}</div></b>": [("Buy now", True), (text, False)],
+    }
+    assert {page: [(b[0], b[3]) for b in html.Blocks(page).blocks] for page in pages} == pages
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    import time
+
+    def seconds(n):
+        start = time.process_time()
+        assert len(html.Blocks("<table><tr>" + "<td>cell" * n + "<div><b>x" * n).blocks) == 2 * n
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(20_000) < 30 * max(0.05, seconds(2_000))
+
+
+def test_page_texts_of_repeated_rows_and_other_columns(spark):
+    rows = [(1, "u", "<p>Only a few words here", "x", 5)] * 2
+    got = html.extracted(spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int"))
+    assert [tuple(r) for r in got.collect()] == [(1, "u", "Only a few words here", 21)] * 2
+    assert html.extracted(got.select("page_id", "url", got.text.alias("html")).limit(0)).count() == 0

@@ -8,6 +8,7 @@ as navigation, notices and the like. The tree is trained on a small labelled tab
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,6 +22,17 @@ _BLOCKS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = frozenset("script style template noscript head title svg math iframe object audio video canvas".split())
+#: What can stand in a page's head; any other tag ends it.
+_HEAD = frozenset("html head title base link meta style script noscript template".split())
+#: Tags that end an open one of the second kind, unless one of the third lies between.
+_ENDS = {
+    **dict.fromkeys(["li"], (("li",), ("ul", "ol", "menu"))),
+    **dict.fromkeys(["dt", "dd"], (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(["td", "th"], (("td", "th"), ("tr", "table"))),
+    **dict.fromkeys(["tr"], (("tr",), ("table",))),
+    **dict.fromkeys(["option"], (("option",), ("select",))),
+    **dict.fromkeys(_BLOCKS - {"li", "dt", "dd", "td", "th", "tr", "option", "body", "html"}, (("p",), tuple(_BLOCKS - {"p"}))),
+}
 _ASIDE = frozenset("nav footer aside form menu search dialog button select textarea fieldset".split())
 #: Words in class, id or role that mark what isn't the article.
 _NAMES = frozenset(
@@ -58,11 +70,12 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool]] = []
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, hidden, parts around it that mark it
+        self.held: Counter[str] = Counter()  # open tags by name
         self.marks: list[tuple[int, ...]] = []  # of each block
         self.parts = 0
         self.wrappers: set[int] = set()
         self.text: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
         self.feed(html)
         self.close()
         self._end_block()
@@ -87,6 +100,11 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self._end_block()
+        if self.held["head"] and tag not in _HEAD:
+            self._leave("head")
+        if tag in _ENDS:
+            others, around = _ENDS[tag]
+            self._leave(*others, within=around)
         if tag == "br":
             self.text.append(" ")
         if tag in _VOID:
@@ -98,7 +116,7 @@ class Blocks(HTMLParser):
             if tag in ("h1", "nav"):
                 self.wrappers.update(p for p in marks if p > 0)
             names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(_ABOUT.sub("", v))}
-            within = any(t in ("article", "main") for t, *_ in self.open)
+            within = self.held["article"] or self.held["main"]
             if tag in ("article", "main"):
                 # An article in another one, or one named so, is a comment or a teaser.
                 if tag == "main" or not (within or names & _NAMES):
@@ -109,7 +127,7 @@ class Blocks(HTMLParser):
                 # Only forms and parts marked by their names can be wrappers; the others get negative numbers.
                 marks = (*marks, self.parts if tag == "form" or tag not in _ASIDE | {"header"} else -self.parts)
         self.open.append((tag, hidden or tag in _HIDDEN, marks))
-        self.links += tag == "a"
+        self.held[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -119,16 +137,29 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
             self._end_block()
+        self._leave(tag)
+
+    def _leave(self, *tags: str, within: tuple[str, ...] = ()):
+        """Closes the last open tag of these and all in it, unless one of ``within`` was opened since."""
+        if not any(self.held[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, *_ in self.open[i:])
+            if self.open[i][0] in tags:
+                self.held.subtract(t for t, *_ in self.open[i:])
                 del self.open[i:]
                 break
+            if self.open[i][0] in within:
+                break
+
+    def parse_marked_section(self, i, report=1):
+        """Skips sections such as ``<![if IE]>``, known or not, like comments."""
+        end = self.rawdata.find(">", i)
+        return end + 1 or -1
 
     def handle_data(self, data):
         if not self._state()[0]:
             self.text.append(data)
-            if self.links:
+            if self.held["a"]:
                 self.linked += len(data.split())
 
 
@@ -168,7 +199,8 @@ def extracted(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages`` (``page_id, url, html``).
 
     ``text`` is the main text with character references decoded, white space within a block as one space
-    and blocks joined by an empty line; empty for a null or empty html. Other columns are ignored.
+    and blocks joined by an empty line; empty for a null or empty html. Repeated rows give repeated results.
+    Other columns are ignored.
     """
     tree = train(pages.sparkSession)
 

@@ -150,9 +150,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         (F.struct("doc_id", "line") == F.col("first")).alias("kept"))
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column is called so."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns, but only the kept occurrence of each repeated line in ``text``."""
-    dropped = repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return docs.join(dropped, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    """``docs`` with all columns, but only the first kept occurrence of each repeated line in ``text``.
+
+    Rows are told apart by numbers of their own, so missing and repeated doc_ids make no difference.
+    """
+    row, dropped = _free(docs, "_row"), _free(docs, "_dropped")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    repeats = repeated_lines(rows.select(F.col(row).alias("doc_id"), "text")).where("not kept")
+    repeats = repeats.groupBy(F.col("doc_id").alias(row)).agg(F.collect_set("line").alias(dropped))
+    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(dropped, i))
+    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
+    return rows.join(repeats, row, "left").withColumn("text", text).select(*docs.columns)
