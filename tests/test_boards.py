@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.fixtures import READING_SCHEMA, reading_rows
-from tidewater.streaming import boards, merged
+from tidewater.operators import custom
+from tidewater.streaming import boards, closing, merged
 from tidewater.streaming.runner import finish
 
 HOUR = 3600
@@ -109,3 +110,27 @@ def test_old_versions_are_merged_away(spark, tmp_path):
         assert i == 0 or {r.key: r.value for r in table.read(spark, before=i).collect()}["a"] == i - 1
     assert {r.key: r.value for r in table.read(spark).collect()} == {"a": 7, "k0": 6, "k1": 7}
     assert not os.path.exists(f"{tmp_path}/t/batches/_batch_id=1")
+
+
+def test_windows_close_once(spark, tmp_path):
+    """Arrival times are event times here: windows of 5 s, over three batches with redeliveries."""
+    parts = [[(1, "a", 1, 5), (2, "b", 2, 7), (3, "a", 4, 1)], [(3, "a", 4, 1), (4, "a", 4, 2), (5, "a", 6, 3)], [(5, "a", 6, 3), (4, "a", 4, 2), (6, "b", 11, 9)]]
+    land(spark, f"{tmp_path}/in", [reading_rows(p) for p in parts], READING_SCHEMA)
+    finish(closing.window_stream(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/out", max_files_per_trigger=1))
+
+    def rows(df):
+        return sorted((r.sensor_id, int(r.window_start.timestamp()), r.ts, r.total_vc) for r in df.collect())
+
+    closed = spark.read.parquet(f"{tmp_path}/out/closed")
+    assert rows(closed) == [("a", 0, 4, 8), ("a", 5, 6, 3), ("b", 0, 2, 7)]
+    assert {r.ts: r._batch_id for r in closed.collect()} == {4: 1, 2: 1, 6: 2}
+    assert rows(closing.all_windows(spark, f"{tmp_path}/out")) == [*rows(closed), ("b", 10, 11, 9)]
+
+
+def test_accumulators_are_merged(spark):
+    rows = spark.createDataFrame(reading_rows([(i, "a", i % 5, 1) for i in range(40)]), READING_SCHEMA).repartition(4)
+    count = custom.aggregate_windows(
+        rows, F.col("arrival_time"), "5 seconds", "vc", F.struct(F.lit(0).alias("n"), F.lit(0).alias("merged")),
+        lambda acc, v: F.struct((acc["n"] + v).alias("n"), acc["merged"].alias("merged")),
+        lambda a, b: F.struct((a["n"] + b["n"]).alias("n"), (a["merged"] + b["merged"] + 1).alias("merged")), lambda acc: acc)
+    assert [tuple(r.result) for r in count.collect()] == [(40, 3)]

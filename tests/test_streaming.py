@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import KEYED, READING_SCHEMA, reading_rows
 from tidewater.plans.delivery import deduplicate_stream, keyed_totals_stream
-from tidewater.streaming.runner import finish, latest_rows
+from tidewater.streaming.merged import latest_rows
+from tidewater.streaming.runner import finish
 
 
 def _land(spark, folder, name, rows):
@@ -100,10 +101,10 @@ def test_lateness_stream_matches_per_record_rule(spark):
 
 
 def test_latest_rows_orders_batches_numerically(spark):
-    from tidewater.streaming.runner import upsert_batches
+    from tidewater.streaming.merged import upsert_batches
 
     out = tempfile.mkdtemp(prefix="tw-upsert-")
-    write = upsert_batches(out)
+    write = upsert_batches(out, ["sensor_id"])
     for batch_id in range(12):
         write(spark.createDataFrame([("s1", batch_id)], "sensor_id STRING, total LONG"), batch_id)
     assert [r.total for r in latest_rows(spark, out, ["sensor_id"]).collect()] == [11]

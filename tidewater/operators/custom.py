@@ -4,8 +4,10 @@ Each takes the user's logic in the cheapest form Spark can run:
 
 * :func:`map_records` - a Column function (stays in generated code), or a
   pandas function over Arrow batches for logic Columns cannot express;
-* :func:`reduce_windows` and :func:`aggregate_windows` - Column lambdas
-  folded with ``aggregate`` over each window's readings in seq order;
+* :func:`reduce_windows` - a Column lambda folded with ``aggregate`` over each
+  window's readings in seq order;
+* :func:`aggregate_windows` - an accumulator of Column lambdas that is filled
+  apart for each part of the input and merged;
 * :func:`apply_windows` - a pandas function per key and window (any rows out);
 * :func:`keyed_process` - a ``StatefulProcessor`` per key with value, list
   and map state and timers (``transformWithStateInPandas``).
@@ -71,17 +73,19 @@ def reduce_windows(df: DataFrame, time: Column, size: str, fields: Sequence[str]
 
 
 def aggregate_windows(df: DataFrame, time: Column, size: str, value: str, zero: Column,
-                      add: Callable[[Column, Column], Column], finish: Callable[[Column], Column],
-                      keys: Sequence[str] = KEYS, order: str = "seq") -> DataFrame:
-    """Aggregate each key's window with an accumulator: ``zero``, ``add(acc, value)``, ``finish(acc)``.
+                      add: Callable[[Column, Column], Column], merge: Callable[[Column, Column], Column],
+                      finish: Callable[[Column], Column], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Aggregate each key's window with an accumulator: ``zero``, ``add(acc, value)``, ``merge(acc, acc)``, ``finish(acc)``.
 
-    Built-in aggregates are mergeable and should be preferred; this form is
-    for accumulators they cannot express.
+    Values are added up apart for each part of the input, in any order, and the accumulators merged, so that no window
+    is gathered whole. Built-in aggregates do the same and should be preferred; this form is for accumulators they
+    cannot express.
     """
-    vals = F.transform(F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), F.col(value).alias("v")))),
-                       lambda r: r["v"])
-    grouped = df.groupBy(*keys, _window(time, size)).agg(vals.alias("_vals"))
-    return grouped.select(*_window_cols(keys), F.aggregate("_vals", zero, add, finish).alias("result"))
+    parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*keys, _window(time, size), "_part").agg(
+        F.aggregate(F.collect_list(value), zero, add).alias("_acc"))
+    grouped = parts.groupBy(*keys, "_w").agg(F.collect_list("_acc").alias("_accs"))
+    merged = F.aggregate(F.slice("_accs", 2, F.size("_accs")), F.element_at("_accs", 1), merge, finish)
+    return grouped.select(*_window_cols(keys), merged.alias("result"))
 
 
 def apply_windows(df: DataFrame, time: Column, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],

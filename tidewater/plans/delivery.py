@@ -17,7 +17,8 @@ from tidewater.sinks import custom, files, jdbc, kafka
 from tidewater.session import job_dir, ship_package
 from tidewater.sources import relay, text
 from tidewater.sources.tables import day_start
-from tidewater.streaming.runner import finish, latest_rows, stream_table, trigger_args, upsert_batches
+from tidewater.streaming.merged import latest_rows, upsert_batches
+from tidewater.streaming.runner import finish, stream_table, trigger_args
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -58,7 +59,8 @@ def keyed_totals_stream(spark: SparkSession, source: str, out: str, keys: list,
     """
     rows = stream_table(spark, source).where(F.col("vc").isNotNull()).dropDuplicates(["seq"])
     agg = rows.groupBy(*keys).agg(*aggs)
-    return (agg.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{out}/table"))
+    names = agg.columns[: len(keys)]
+    return (agg.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{out}/table", names))
             .option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(**trigger_args(available_now, interval)).start())
 
@@ -101,7 +103,7 @@ def stream_ingest_daily_summary(spark: SparkSession, data_dir: str, out_dir: str
     agg = good.groupBy("id", day_start("ts").alias("day_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("vc").cast("long")).alias("total_vc"),
         F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"))
-    summary = (agg.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{out}/table"))
+    summary = (agg.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{out}/table", ["id", "day_start"]))
                .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     finish(bad)
     finish(summary)

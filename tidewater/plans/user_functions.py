@@ -47,6 +47,7 @@ def custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     out = custom.aggregate_windows(
         df, F.col("arrival_time"), "5 seconds", "vc", zero,
         lambda acc, v: F.struct((acc["s"] + v).alias("s"), (acc["n"] + 1).alias("n")),
+        lambda a, b: F.struct((a["s"] + b["s"]).alias("s"), (a["n"] + b["n"]).alias("n")),
         lambda acc: acc["s"] / acc["n"])
     return out.withColumnRenamed("result", "avg_vc")
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import window_report_line
 from tidewater.operators import running, sessions, windows
-from tidewater.plans.common import distinct_readings, gauges, raw_readings
+from tidewater.plans.common import distinct_readings, gauges, prepare, raw_readings
+from tidewater.session import job_dir
+from tidewater.streaming import closing
+from tidewater.streaming.runner import finish
 
 COLS = ["seq", "sensor_id", "ts", "vc", "arrival_time"]
 
@@ -17,24 +20,22 @@ def daily_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.daily_summary(distinct_readings(spark, data_dir, ["seq", "sensor_id", "ts", "vc"]))
 
 
-def window_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5 s processing-time windows folded to the last-arrived ts and the summed level."""
-    df = distinct_readings(spark, data_dir, COLS)
-    return windows.reduce_window(df, windows.processing_time(), "5 seconds")
+def _closed_windows(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    spark = prepare(spark)
+    out = out_dir or job_dir(spark, name)
+    finish(closing.window_stream(spark, f"{data_dir}/gauge_readings.parquet", out))
+    return closing.all_windows(spark, out)
 
 
-def window_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5 s processing-time window sums, emitted as decimal text."""
-    df = distinct_readings(spark, data_dir, COLS)
-    out = windows.windowed(df, windows.processing_time(), "5 seconds",
-                           [F.sum(F.col("vc").cast("long")).cast("string").alias("total")])
-    return out
+def window_reduce_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """5 s processing-time windows, emitted as they close, folded to the last-arrived ts and the summed level."""
+    return _closed_windows(spark, data_dir, "window_reduce", out_dir).select(*closing.WINDOW, "ts", "total_vc")
 
 
-def window_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5 s processing-time windows with bounds, true reading count and summed level."""
-    df = distinct_readings(spark, data_dir, COLS)
-    return windows.windowed(df, windows.processing_time(), "5 seconds", windows.count_and_sum())
+def window_aggregate_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """5 s processing-time window sums, emitted as they close, as decimal text."""
+    windows = _closed_windows(spark, data_dir, "window_aggregate", out_dir)
+    return windows.select(*closing.WINDOW, F.col("total_vc").cast("string").alias("total"))
 
 
 def window_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:

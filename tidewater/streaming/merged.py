@@ -64,3 +64,26 @@ class MergedTable:
         if not parts:
             return None
         return self.merge(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
+_VERSION = "_version"
+
+
+def _newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def merge(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in keys]
+        newest = F.max_by(F.struct(*rest), _VERSION).alias("_row")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "_row.*")
+
+    return merge
+
+
+def upsert_batches(out_path: str, keys: list[str]):
+    """A ``foreachBatch`` function that keeps the newest row of each key; :func:`latest_rows` reads them."""
+    table = MergedTable(out_path, _newest(keys))
+    return lambda batch, batch_id: table.write(batch.withColumn(_VERSION, F.lit(batch_id).cast("long")), batch_id)
+
+
+def latest_rows(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key from a table written by :func:`upsert_batches`."""
+    return MergedTable(out_path, _newest(keys)).read(spark).drop(_VERSION)

@@ -1,4 +1,4 @@
-"""Run streaming queries to completion and keep keyed results as upserted tables.
+"""Run streaming queries to completion.
 
 Sources are read with ``readStream``; every query has a checkpoint location,
 so a stopped job resumes where its last committed micro-batch ended. Live
@@ -11,8 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COL = "_batch_id"
@@ -63,24 +62,3 @@ def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
-
-
-def upsert_batches(out_path: str):
-    """A ``foreachBatch`` function that stores each micro-batch's updated rows under its batch id.
-
-    Re-running a batch after a failure overwrites the same folder, so a
-    replay never duplicates; :func:`latest_rows` reads the newest row per key.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out_path}/{BATCH_COL}={batch_id}")
-
-    return write
-
-
-def latest_rows(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The newest version of each key from a table written by :func:`upsert_batches`."""
-    df = spark.read.parquet(out_path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).cast("long").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH_COL)
