@@ -42,7 +42,7 @@ class Items:
                 pairs.update(a << 32 | b for a, b in zip(item, item[1:]))
         self.pairs = np.array(sorted(pairs), np.int64)
         self.shortest = min((span for *_, span in self.items), default=0)
-        self.longest = max((size for _, _, size, _ in self.items), default=0)
+        self.widest = max((span for *_, span in self.items), default=0)
 
 
 class SuffixArray:
@@ -61,24 +61,32 @@ class SuffixArray:
         stops = ends[np.searchsorted(ends, starts, "right")] if len(starts) else starts
         keep = stops - starts >= items.shortest
         data = numbers.astype(">u4").tobytes()
-        longest = items.longest
+        # Longer matches follow from those of a window, so no more of a suffix needs to be in order.
         suffixes = sorted(
-            (data[4 * p : 4 * min(e, p + longest)], p) for p, e in zip(starts[keep].tolist(), stops[keep].tolist(), strict=True)
+            (data[4 * p : 4 * min(e, p + items.widest)], p) for p, e in zip(starts[keep].tolist(), stops[keep].tolist(), strict=True)
         )
-        self.keys, self.places = [k for k, _ in suffixes], [p for _, p in suffixes]
+        self.keys, self.places = [k for k, _ in suffixes], np.array([p for _, p in suffixes], np.int64)
 
     def matches(self, item: bytes, size: int, span: int):
-        """``place, length`` of the longest match of each suffix of the item, at every place that has a window."""
-        for start in range(size - span + 1):
-            suffix = item[4 * start :]
-            window = suffix[: 4 * span]
+        """``place, length`` of each longest match with a part of the item, of ``span`` words or more."""
+        next_places = next_lengths = np.zeros(0, np.int64)
+        for start in reversed(range(size - span + 1)):
+            window = item[4 * start : 4 * (start + span)]
             low = bisect_left(self.keys, window)
             high = bisect_right(self.keys, window + b"\xff" * 4, low)
-            for i in range(low, high):
-                length = span
-                while self.keys[i][4 * length : 4 * length + 4] == suffix[4 * length : 4 * length + 4] != b"":
-                    length += 1
-                yield self.places[i], length
+            if low == high and not len(next_places):
+                continue
+            places = np.sort(self.places[low:high])
+            # A match is one word longer than that of the next suffix one place on, if there is one.
+            lengths, longest = np.full(len(places), span), np.ones(len(next_places), bool)
+            if len(next_places):
+                at = np.minimum(np.searchsorted(next_places, places + 1), len(next_places) - 1)
+                goes_on = next_places[at] == places + 1
+                lengths[goes_on] = next_lengths[at[goes_on]] + 1
+                longest[at[goes_on]] = False
+            yield from zip(next_places[longest].tolist(), next_lengths[longest].tolist())
+            next_places, next_lengths = places, lengths
+        yield from zip(next_places.tolist(), next_lengths.tolist())
 
 
 def _find(shared):
