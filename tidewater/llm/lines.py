@@ -68,35 +68,49 @@ def bands(norms: list[bytes]) -> np.ndarray:
     return out.view(np.int64)
 
 
-def with_bands(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0), ``id`` (a digest of the normalised line), ``norm`` and ``bands`` of lines that are long enough."""
+def normalised(docs: DataFrame) -> DataFrame:
+    """``doc_id, line`` (from 0), ``digest`` and ``norm`` (the normalised line) of lines that are long enough."""
 
-    def rows(held):
-        doc_ids, numbers, norms = zip(*held, strict=True)
-        keys = pa.array(bands(norms).ravel())
+    def run(batches):
+        for batch in batches:
+            doc_ids, numbers, norms = [], [], []
+            for doc_id, text in zip(*(batch.column(i).to_pylist() for i in range(2)), strict=True):
+                for number, norm in enumerate(normal_lines(text or "")):
+                    if norm.count(b" ") + 1 >= LEAST_WORDS:
+                        doc_ids.append(doc_id)
+                        numbers.append(number)
+                        norms.append(norm)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
+                 pa.array([xxhash.xxh3_128_digest(n) for n in norms], pa.binary()), pa.array(norms, pa.binary()).cast(pa.string())],
+                ["doc_id", "line", "digest", "norm"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, digest binary, norm string")
+
+
+def with_bands(texts: DataFrame) -> DataFrame:
+    """``id, norm`` with the ``bands`` of each line."""
+
+    def rows(ids, norms):
+        ends = np.arange(len(norms) + 1, dtype=np.int32) * BANDS
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
-             pa.array([xxhash.xxh3_128_digest(n) for n in norms], pa.binary()),
-             pa.array(norms, pa.binary()).cast(pa.string()),
-             pa.ListArray.from_arrays(pa.array(np.arange(len(norms) + 1, dtype=np.int32) * BANDS), keys)],
-            ["doc_id", "line", "id", "norm", "bands"])
+            [pa.array(ids, pa.int64()), pa.array(norms, pa.binary()).cast(pa.string()),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(bands(norms).ravel()))], ["id", "norm", "bands"])
 
     def run(batches):
         for batch in batches:
-            held, size = [], 0
-            for doc_id, text in zip(*(batch.column(i) for i in range(2)), strict=True):
-                doc_id = doc_id.as_py()
-                for number, norm in enumerate(normal_lines(text.as_py() or "")):
-                    if norm.count(b" ") + 1 >= LEAST_WORDS:
-                        held.append((doc_id, number, norm))
-                        size += len(norm)
-                        if size > _CHUNK:
-                            yield rows(held)
-                            held, size = [], 0
-            if held:
-                yield rows(held)
+            ids, norms, size = [], [], 0
+            for line, norm in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
+                ids.append(line)
+                norms.append(norm)
+                size += len(norm)
+                if size > _CHUNK:
+                    yield rows(ids, norms)
+                    ids, norms, size = [], [], 0
+            if ids:
+                yield rows(ids, norms)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, line int, id binary, norm string, bands array<long>")
+    return texts.select("id", "norm").mapInArrow(run, "id long, norm string, bands array<long>")
 
 
 def _similar(a: Column, b: Column) -> Column:
@@ -129,21 +143,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ignored.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    lines = saved(with_bands(docs), "lines")
-    distinct = lines.groupBy("id").agg(F.first("bands").alias("bands"), F.first(F.length("norm")).alias("size"))
-    keyed = distinct.select(F.explode("bands").alias("key"), "id", "size")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("key")
-    keyed = saved(keyed.join(shared, "key", "left_semi"), "keyed")
-    texts = lines.join(keyed.select("id").distinct(), "id", "left_semi")
-    data = saved(texts.groupBy("id").agg(F.first(F.struct("norm", "bands")).alias("data")), "texts")
+    lines = saved(normalised(docs), "lines")
+    # Different lines get short numbers, as every one of them is sent along with each of its bands.
+    texts = saved(lines.select("digest", "norm").distinct().withColumn("id", F.monotonically_increasing_id()), "texts")
+    # Both sides read the same shuffle files, and a line is kept at the first other one that shares a band.
+    keyed = with_bands(texts).select("id", F.explode("bands").alias("key"))
+    keyed = saved(keyed.alias("a").join(
+        keyed.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.id") != F.col("b.id")), "left_semi"), "shared")
+    met = texts.join(keyed.select("id").distinct(), "id", "left_semi")
+    data = saved(with_bands(met).select("id", F.struct("norm", "bands").alias("data")), "met")
     groups = linked(
-        keyed, data,
+        keyed.join(data.select("id", F.length("data.norm").alias("size")), "id"), data,
         lambda found: found.where(_similar(F.col("a_data"), F.col("b_data"))).select("a", "b"),
         _search,
         100 - EDITS,
         lambda size: F.lit(1))
-    placed = lines.select("doc_id", "line", "id").join(groups, "id", "left").select(
-        "doc_id", "line", F.coalesce("component", "id").alias("group"))
+    grouped = texts.select("digest", "id").join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
+    placed = lines.select("doc_id", "line", "digest").join(grouped, "digest").select("doc_id", "line", "group")
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     return placed.join(first, "group").select(
         "doc_id", "line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"),
