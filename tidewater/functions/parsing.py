@@ -39,6 +39,25 @@ def parse_sensor_line(line: Column | str) -> Column:
     )
 
 
+def repair_sensor_line(line: Column | str) -> Column:
+    """As :func:`parse_sensor_line`, for lines that differ from a good one in their separators only.
+
+    Runs of spaces, tabs, carriage returns and commas separate tokens and are ignored at both ends. Exactly three
+    tokens must remain; the numbers may end in a decimal zero, such as ``12.0``.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    tokens = F.split(F.regexp_replace(c, r"^[ \t\r,]+|[ \t\r,]+\z", ""), r"[ \t\r,]+", -1)
+
+    def number(i: int) -> Column:
+        token = F.get(tokens, i)
+        return F.when(token.rlike(r"^[+-]?[0-9]+([.]0+)?\z"), F.split_part(token, F.lit("."), F.lit(1)).try_cast("int"))
+
+    valid = F.coalesce((F.size(tokens) == 3) & number(1).isNotNull() & number(2).isNotNull(), F.lit(False))
+    return F.struct(
+        valid.alias("valid"), F.when(valid, F.get(tokens, 0)).alias("id"), F.when(valid, number(1).cast("long")).alias("ts"),
+        F.when(valid, number(2)).alias("vc"))
+
+
 def split_token(value: Column | str, sep: str, index: int) -> Column:
     """The ``index``-th token (0-based) of ``value`` split on the literal ``sep``; null if absent."""
     c = F.col(value) if isinstance(value, str) else value

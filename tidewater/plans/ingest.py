@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import parsing
+from tidewater.operators import market
 from tidewater.operators.lookup import price_lines
 from tidewater.plans.common import prepare
 from tidewater.session import job_dir
@@ -89,3 +91,21 @@ def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's offer for each price request, with a price line."""
     spark = prepare(spark)
     return price_lines(table(spark, data_dir, "price_requests"), table(spark, data_dir, "offers"))
+
+
+def best_price_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each price request, how many sellers offered the product at that moment, and the cheapest."""
+    return market.best_prices(table(prepare(spark), data_dir, "price_requests"), table(spark, data_dir, "offers"))
+
+
+def recovered_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings in malformed lines whose only faults are separators, stray white space or a decimal zero.
+
+    Writes them to ``recovered`` and all other malformed lines, unchanged, to ``quarantine`` in ``out_dir``.
+    """
+    out = out_dir or job_dir(prepare(spark), "recovered_sensor_lines")
+    rejected = table(spark, data_dir, "sensor_lines").where(~parsing.parse_sensor_line("value")["valid"])
+    rejected = rejected.withColumn("repaired", parsing.repair_sensor_line("value"))
+    rejected.where("repaired.valid").select("line_id", "repaired.id", "repaired.ts", "repaired.vc").write.parquet(f"{out}/recovered")
+    rejected.where("not repaired.valid").drop("repaired").write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/recovered")
