@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.common import prepare
-from tidewater.sinks import custom, files, jdbc, kafka
+from tidewater.sinks import custom, database, files, kafka
 from tidewater.session import job_dir, ship_package
 from tidewater.sources import relay, text
 from tidewater.sources.tables import day_start
@@ -167,25 +167,37 @@ def bulk_file_sink(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ).parquet(f"{out}/files")
 
 
-DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+def _local_database(path: str):
+    def connect():
+        import sqlite3
 
+        return sqlite3.connect(path, timeout=120)
 
-def jdbc_sink_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  url: str | None = None, driver: str | None = None) -> DataFrame:
-    """Generated records split in two fields and inserted in batches of 100, read back.
+    return connect
 
-    Without ``url`` the table goes to an embedded Derby database in the job
-    folder; an embedded database is visible to one JVM only, so on a cluster
-    pass the URL of a shared database.
+
+def jdbc_sink_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, connect=None) -> DataFrame:
+    """Generated records split in two fields, inserted into ``number_fields`` in batches of 100 and read back.
+
+    ``connect`` opens a connection to the database, from any task. Without it the table goes to a database file in the
+    job folder, which every executor must have mounted.
     """
     spark = prepare(spark)
+    ship_package(spark)
     out = _out(spark, "jdbc_sink_job", out_dir)
-    if url is None:
-        url, driver = f"jdbc:derby:{out.replace('file:', '')}/db;create=true", DERBY_DRIVER
-    rows = relay.split_fields(relay.numbers(relay_table(spark, data_dir))).select("record_id", "prefix", "suffix")
-    jdbc.write_table(rows, url, "NUMBER_FIELDS", batch_size=100, driver=driver)
-    return jdbc.read_table(spark, url, "NUMBER_FIELDS", driver).select(
-        F.col("RECORD_ID").alias("record_id"), F.col("PREFIX").alias("prefix"), F.col("SUFFIX").alias("suffix"))
+    connect = connect or _local_database(f"{out.replace('file:', '')}/numbers.db")
+    connection = connect()
+    for statement in (database.LEDGER, "CREATE TABLE IF NOT EXISTS number_fields (record_id VARCHAR(200), prefix TEXT, suffix TEXT)"):
+        connection.cursor().execute(statement)
+    connection.commit()
+    connection.close()
+
+    rows = relay.split_fields(relay.numbers(stream_table(spark, _path(data_dir, "relay_records")))).select("record_id", "prefix", "suffix")
+    writer = database.InsertWriter(connect, "INSERT INTO number_fields (record_id, prefix, suffix) VALUES (?, ?, ?)")
+    finish(rows.writeStream.foreachBatch(database.batch_inserts(writer, "number_fields"))
+           .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    return database.read_query(spark, connect, "SELECT record_id, prefix, suffix FROM number_fields WHERE rowid % ? = ?",
+                               "record_id string, prefix string, suffix string")
 
 
 def relay_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
 _SHIPPED: set[str] = set()
 EXECUTOR_MODULES = ["tidewater.operators.processors", "tidewater.operators.running", "tidewater.operators.feeds",
                     "tidewater.operators.custom", "tidewater.plans.user_functions", "tidewater.sinks.custom",
-                    "tidewater.sinks.files"]
+                    "tidewater.sinks.files", "tidewater.sinks.database"]
 
 
 def ship_package(spark: SparkSession) -> None:
