@@ -74,3 +74,20 @@ def test_idle_feed_is_ignored(spark):
     out = feeds.idle_aware_progress(df, idle_ms=5000).orderBy("seq").collect()
     assert [r.watermark_ms for r in out] == [1999, 1999, 1999, 12999]
     assert [r.active_sources for r in out] == [1, 2, 2, 1]
+
+
+def test_feed_progress_over_several_chunks(spark):
+    """A feed without readings in some chunks still counts with what it reached before."""
+    rows, state, want, mark = [], {}, [], None
+    for seq in range(120):
+        feed = "quiet" if seq in (3, 70) else f"feed-{seq * seq % 3}"
+        ts, arrival = 1000 + seq * 7 % 50 + seq, 1000 + seq // 4
+        rows.append((seq, feed, ts, dt.datetime.fromtimestamp(arrival, dt.timezone.utc)))
+        state[feed] = (max(ts, state.get(feed, (0, 0))[0]), arrival)
+        active = [t for t, a in state.values() if arrival - a < 5]
+        mark = max(min(active) * 1000 - 1, mark or 0)
+        want.append((seq, feed, len(active), mark))
+    df = spark.createDataFrame(rows, "seq long, source string, ts long, arrival_time timestamp")
+    for rows_per_chunk in (4, 1000):
+        got = feeds.idle_aware_progress(df, idle_ms=5000, rows_per_chunk=rows_per_chunk).collect()
+        assert sorted(map(tuple, got)) == want

@@ -48,8 +48,8 @@ def idle_aware_progress(readings: DataFrame, idle_ms: int = 5000,
     far. Returns ``seq``, ``source``, ``active_sources``, ``watermark_ms``.
 
     The input is scanned in seq-range chunks. The per-feed state entering a
-    chunk (maximum event time, last arrival) comes from a fold over the
-    chunk-by-feed table; each chunk then runs a vectorised pass over its rows.
+    chunk (maximum event time, last arrival) comes from running maxima over
+    each feed's chunks; each chunk then runs a vectorised pass over its rows.
     """
     import numpy as np
     import pandas as pd
@@ -61,26 +61,17 @@ def idle_aware_progress(readings: DataFrame, idle_ms: int = 5000,
     rows = readings.select("seq", "source", (F.col("ts").cast("long") * 1000).alias("_et"),
                            F.unix_micros("arrival_time").alias("_arr"))
     scan = OrderedScan(rows, [], ["seq"], distinct_on="seq", rows_per_chunk=rows_per_chunk)
-    per_feed = scan.rows.groupBy(CHUNK, "source").agg(F.max("_et").alias("_et"), F.max("_arr").alias("_arr"))
-    state_schema = T.StructType([
-        T.StructField(CHUNK, T.LongType()), T.StructField("_feeds", T.ArrayType(T.StringType())),
-        T.StructField("_feed_et", T.ArrayType(T.LongType())), T.StructField("_feed_arr", T.ArrayType(T.LongType()))])
-
-    def entering_state(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        state: dict[str, tuple[int, int]] = {}
-        out = []
-        for chunk, group in pdf.groupby(CHUNK, sort=True):
-            feeds = sorted(state)
-            out.append((chunk, feeds, [state[f][0] for f in feeds], [state[f][1] for f in feeds]))
-            for f, et, arr in zip(group["source"], group["_et"], group["_arr"]):
-                old = state.get(f)
-                state[f] = (int(et), int(arr)) if old is None else (max(old[0], int(et)), max(old[1], int(arr)))
-        return pd.DataFrame(out, columns=[CHUNK, "_feeds", "_feed_et", "_feed_arr"])
-
-    entering = per_feed.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(
-        lambda pdf: entering_state(pdf.drop(columns=["_all"])), state_schema)
-    seeded = scan.rows.join(entering, CHUNK, "left")
+    # What a feed has reached after one of its chunks holds up to and including its next one.
+    reached = scan.rows.where("source is not null").groupBy(KEY, CHUNK, "source").agg(F.max("_et").alias("_et"), F.max("_arr").alias("_arr"))
+    so_far = Window.partitionBy(KEY, "source").orderBy(CHUNK)
+    reached = reached.select(
+        KEY, "source", F.max("_et").over(so_far).alias("_et"), F.max("_arr").over(so_far).alias("_arr"),
+        (F.col(CHUNK) + 1).alias("_from"), F.coalesce(F.lead(CHUNK).over(so_far), F.lit(scan.last_chunk)).alias("_to"))
+    entering = (
+        reached.where("_from <= _to").withColumn(CHUNK, F.explode(F.sequence("_from", "_to")))
+        .groupBy(KEY, CHUNK).agg(F.collect_list(F.struct("source", "_et", "_arr")).alias("_s"))
+        .select(KEY, CHUNK, F.col("_s.source").alias("_feeds"), F.col("_s._et").alias("_feed_et"), F.col("_s._arr").alias("_feed_arr")))
+    seeded = scan.attach(entering)
     idle_us = idle_ms * 1000
     out_schema = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("source", T.StringType()),

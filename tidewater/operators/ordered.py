@@ -68,8 +68,8 @@ def key_text(keys: Sequence[str]) -> Column:
     return F.concat(*parts) if parts else F.lit("")
 
 
-def _chunked(keyed: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, bool]:
-    """Adds ``CHUNK``, which counts up along ``_pos`` within a key; and whether any key has several."""
+def _chunked(keyed: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, int]:
+    """Adds ``CHUNK``, which counts up from 0 along ``_pos`` within a key; and the highest one, 0 if no key has several."""
     rate = min(1.0, SAMPLES / rows_per_chunk)
     place = F.row_number().over(Window.partitionBy(KEY).orderBy("_pos"))
     cuts = (
@@ -79,7 +79,7 @@ def _chunked(keyed: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, bool]:
     )
     if cuts.isEmpty():
         # Not a constant: Spark would drop it from grouping keys, which then no longer match the partitioning.
-        return keyed.withColumn(CHUNK, F.when(F.length(KEY) < 0, 1).otherwise(0).cast("long")), False
+        return keyed.withColumn(CHUNK, F.when(F.length(KEY) < 0, 1).otherwise(0).cast("long")), 0
     checkpoint_root(keyed.sparkSession)
     cuts = cuts.checkpoint()
     longest, total = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
@@ -88,7 +88,7 @@ def _chunked(keyed: DataFrame, rows_per_chunk: int) -> tuple[DataFrame, bool]:
     for step in (1 << k for k in reversed(range(longest.bit_length()))):
         passed = F.get("_cuts", F.col(CHUNK) + (step - 1)) <= F.col("_pos")
         rows = rows.withColumn(CHUNK, F.when(passed, F.col(CHUNK) + step).otherwise(F.col(CHUNK)))
-    return rows.withColumn(CHUNK, F.col(CHUNK).cast("long")).drop("_cuts"), True
+    return rows.withColumn(CHUNK, F.col(CHUNK).cast("long")).drop("_cuts"), longest
 
 
 class OrderedScan:
@@ -108,7 +108,8 @@ class OrderedScan:
         self.order = list(order)
         pos = _col(position if position is not None else self.order[0]).cast("long")
         keyed = df.withColumn(KEY, key_text(self.keys)).withColumn("_pos", pos)
-        rows, self.split = _chunked(keyed, rows_per_chunk)
+        rows, self.last_chunk = _chunked(keyed, rows_per_chunk)
+        self.split = self.last_chunk > 0
         rows = rows.drop("_pos").repartition(KEY, CHUNK)
         if distinct_on is not None:
             # Copies are identical rows: a hash distinct on the existing
