@@ -174,18 +174,31 @@ def test_packing_keeps_every_token(docs, rows):
 
 
 def test_best_cuts_are_best():
+    def price(length):
+        return packing.PER_SEQUENCE + (0 if length & (length - 1) == 0 else 36 - length)
+
     draw = random.Random(3)
-    for _ in range(50):
-        places = sorted(draw.sample(range(1, 40), 12)) + [40]
-        if max(b - a for a, b in zip([0, *places], places)) > 12:
+    for _ in range(200):
+        places = sorted(draw.sample(range(1, 120), 24)) + [120]
+        if max(b - a for a, b in zip([0, *places], places)) > 36:
             continue
         costs = [draw.randrange(6) for _ in places]
         best = {0: 0}
         for p, c in zip(places, costs):
-            best[p] = min(v + 12 - (p - q) + c for q, v in best.items() if 0 < p - q <= 12)
-        cuts = packing.best_cuts(places, costs, 12)
-        cost = sum(12 - (b - a) + costs[places.index(b)] for a, b in zip([0, *cuts], cuts))
-        assert cost == best[40]
+            best[p] = min(v + price(p - q) + c for q, v in best.items() if 0 < p - q <= 36)
+        cuts = packing.best_cuts(places, costs, 36)
+        assert sum(price(b - a) + costs[places.index(b)] for a, b in zip([0, *cuts], cuts)) == best[120]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_tokens_of_words_are_those_of_the_whole_text():
+    tokens = packing.WordTokens(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", size=20)
+    # Made up for the test: broken words, special tokens and rare white space.
+    texts = ["They'RE 'sure'S it's 3.14%; don't--stop!! (a_b) x1y2", "ÉTÉ naïve Straße×2 ÷ été ΣΑΣ привет 水位计  next",
+             "a<|endoftext|>b <|ENDOFTEXT|> <b>", "tab\tnew\nline nul\x00 \x7f \xa0wide\x85", "", "''s''ll 'D'd " * 9]
+    for text in [*texts, *texts]:
+        whole = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(text.encode(), 1).tolist() == [*whole, 1]
 
 
 def test_toxicity_on_held_out_texts(spark):

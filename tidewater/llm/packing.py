@@ -10,51 +10,102 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import deque
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: What cutting costs, in tokens of padding: within a document after a sentence, and within a sentence.
 AFTER_SENTENCE, IN_SENTENCE = 2, 12
+#: What each sequence costs, so that full ones are preferred to many short ones without padding.
+PER_SEQUENCE = 8
 #: In a long sentence every so many tokens can be a cut.
 _STRIDE = 16
 _AHEAD = 64
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+#: Words of ASCII and Latin-1 letters, and how the tokenizer may split them once they are in lower case.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
 class WordTokens(dict):
-    """Token ids by word, for a tokenizer that drops white space; remembers up to ``size`` words."""
+    """Token ids by word, as 32-bit numbers, for a tokenizer that drops white space.
+
+    Remembers up to ``size`` words, then starts anew. Most new words consist of known parts: if the tokenizer splits words
+    as ``_PARTS`` does, only new parts are encoded.
+    """
 
     def __init__(self, path: str, size: int = 400_000):
         super().__init__()
         self.tokenizer, self.size = Tokenizer.from_file(path), size
+        self.to_chars = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.parts: dict[str, bytes] = {}
+        probe = "They'Re-read(3.14):a_b''SÉté"
+        self.by_parts = self._joined(probe) == self._whole(probe)
         ends = [i for token, i in self.tokenizer.get_vocab().items() if re.fullmatch(r"[.!?…。]+(</w>)?", token)]
         self.ends_sentence = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_sentence[ends] = True
 
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        if len(self) < self.size:
-            self[word] = ids
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _joined(self, word: str) -> bytes:
+        return b"".join([self.parts.get(part) or self._part(part) for part in _PARTS.findall(word.lower())])
+
+    def _part(self, part: str) -> bytes:
+        chars = part if part.isascii() else self.to_chars.pre_tokenize_str(part)[0][0]
+        ids = array("I", [token.id for token in self.tokenizer.model.tokenize(chars)]).tobytes()
+        if len(self.parts) >= self.size:
+            self.parts.clear()
+        self.parts[part] = ids
+        return ids
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        # Special tokens such as <|endoftext|> are found in whole words only.
+        ids = self._joined(text) if self.by_parts and "<" not in text and _PLAIN.fullmatch(text) else self._whole(text)
+        if len(self) >= self.size:
+            self.clear()
+        self[word] = ids
         return ids
 
     def encode(self, text: bytes | None, end: int) -> np.ndarray:
-        ids: list[int] = []
-        for word in map(self.__getitem__, (text or b"").split()):
-            ids += word
-        ids.append(end)
-        return np.array(ids, np.uint32)
+        words = b"".join(map(self.__getitem__, (text or b"").split()))
+        return np.append(np.frombuffer(words, np.uint32), np.uint32(end))
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The words known so far, kept from task to task of a Python worker."""
+    return WordTokens(path)
 
 
 def best_cuts(places: list[int], costs: list[int], window: int) -> list[int]:
-    """The cuts, the last of ``places`` included, that minimise padding plus ``costs``.
+    """The cuts, the last of ``places`` included, that minimise padding, ``costs`` and ``PER_SEQUENCE``.
 
-    ``places`` are rising positions after 0, at most ``window`` apart, where the stream can be cut.
+    ``places`` are rising positions after 0, at most ``window`` apart, where the stream can be cut. Sequences are
+    padded to ``window``, but for those whose length is a power of two.
     """
+    at = np.array([0, *places])
+    index = np.full(at[-1] + 1, -1)
+    index[at] = np.arange(len(at))
+    cut, earlier = [], []  # indexes of cuts, and of those that lie a power of two before them
+    for power in range((window - 1).bit_length()):
+        first = np.searchsorted(at, 1 << power)
+        found = index[at[first:] - (1 << power)]
+        cut.append(np.flatnonzero(found >= 0) + first)
+        earlier.append(found[found >= 0])
+    by_cut = np.argsort(np.concatenate(cut), kind="stable")
+    unpadded = np.concatenate(earlier)[by_cut].tolist()
+    begin = np.searchsorted(np.concatenate(cut)[by_cut], np.arange(len(at) + 1)).tolist()
     places, costs = [0, *places], [0, *costs]
     total, before = [0] * len(places), [0] * len(places)
     queue = deque([0])  # indexes whose total + place rises
@@ -62,8 +113,12 @@ def best_cuts(places: list[int], costs: list[int], window: int) -> list[int]:
         while places[queue[0]] < places[j] - window:
             queue.popleft()
         i = queue[0]
+        best = total[i] + window - (places[j] - places[i])
+        for k in unpadded[begin[j] : begin[j + 1]]:
+            if total[k] < best:
+                i, best = k, total[k]
         before[j] = i
-        total[j] = total[i] + window - (places[j] - places[i]) + costs[j]
+        total[j] = best + costs[j] + PER_SEQUENCE
         value = total[j] + places[j]
         while queue and total[queue[-1]] + places[queue[-1]] >= value:
             queue.pop()
@@ -91,7 +146,7 @@ def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarr
 
 def _pack(path: str, window: int, end: int):
     def run(batches):
-        tokens = WordTokens(path)
+        tokens = word_tokens(path)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple[int, int, int, np.ndarray]] = []  # doc_id, doc_tokens, start, ids from there
 
