@@ -43,7 +43,7 @@ class WordTokens(dict):
     as ``_PARTS`` does, only new parts are encoded.
     """
 
-    def __init__(self, path: str, size: int = 400_000):
+    def __init__(self, path: str, size: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.to_chars = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -106,21 +106,23 @@ def best_cuts(places: list[int], costs: list[int], window: int) -> list[int]:
     by_cut = np.argsort(np.concatenate(cut), kind="stable")
     unpadded = np.concatenate(earlier)[by_cut].tolist()
     begin = np.searchsorted(np.concatenate(cut)[by_cut], np.arange(len(at) + 1)).tolist()
-    places, costs = [0, *places], [0, *costs]
-    total, before = [0] * len(places), [0] * len(places)
-    queue = deque([0])  # indexes whose total + place rises
-    for j in range(1, len(places)):
-        while places[queue[0]] < places[j] - window:
+    places = [0, *places]
+    total, level, before = [0], [0], [0]  # level: total + place
+    queue = deque([0])  # indexes whose level rises
+    for j, (place, cost) in enumerate(zip(places[1:], costs, strict=True), 1):
+        while places[queue[0]] < place - window:
             queue.popleft()
         i = queue[0]
-        best = total[i] + window - (places[j] - places[i])
+        best = level[i] + window - place
         for k in unpadded[begin[j] : begin[j + 1]]:
             if total[k] < best:
                 i, best = k, total[k]
-        before[j] = i
-        total[j] = best + costs[j] + PER_SEQUENCE
-        value = total[j] + places[j]
-        while queue and total[queue[-1]] + places[queue[-1]] >= value:
+        best += cost + PER_SEQUENCE
+        before.append(i)
+        total.append(best)
+        best += place
+        level.append(best)
+        while queue and level[queue[-1]] >= best:
             queue.pop()
         queue.append(j)
     cuts, j = [], len(places) - 1
