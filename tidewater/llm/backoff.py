@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -72,16 +73,26 @@ def _grams(sizes: np.ndarray, hashes: np.ndarray, order: int):
         keys, shorter = shingles(keys, 2), keys
 
 
-def _count(order: int):
+def _count(size: int, seen):
+    """Counts of the n-grams of one length; ``seen`` marks the next shorter ones that stay in the model.
+
+    An n-gram is no more frequent than its parts, so those with a part that was left out need no counting.
+    """
+
     def run(batches):
         for _, sizes, hashes in _chunks(batches, lambda doc_id: not held_out(doc_id)):
-            for n, keys, inside, shorter in _grams(sizes, hashes, order):
+            for n, keys, inside, shorter in _grams(sizes, hashes, size):
+                if n < size:
+                    continue
+                if shorter is not None:
+                    marked = _marked(seen.value, shorter)
+                    inside = inside[marked[inside] & marked[inside + 1]]
                 found, first, counts = np.unique(keys[inside], return_index=True, return_counts=True)
                 at = inside[first]
                 state, rest = (np.zeros(len(at), np.uint64), found) if shorter is None else (shorter[at], shorter[at + 1])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), n, np.int8)), pa.array(state.view(np.int64)), pa.array(rest.view(np.int64)),
-                     pa.array(counts.astype(np.int64))], ["size", "state", "rest", "n"])
+                    [pa.array(state.view(np.int64)), pa.array(rest.view(np.int64)), pa.array(counts.astype(np.int64))],
+                    ["state", "rest", "n"])
 
     return run
 
@@ -99,9 +110,16 @@ def weights(docs: DataFrame, order: int = ORDER) -> tuple[DataFrame, int, int]:
 
     ``key, n, size, weight``: what an n-gram adds to the log10 probability of a text that holds it.
     """
-    counted = docs.mapInArrow(_count(order), "size byte, state long, rest long, n long").groupBy("size", "state", "rest").agg(
-        F.sum("n").alias("n")).where((F.col("size") == 1) | (F.col("n") >= LEAST_COUNT))
-    grams = saved(counted.mapInArrow(_keyed, "key long, size byte, state long, rest long, n long"), "grams")
+    seen, by_size = None, []
+    for size in range(1, order + 1):
+        counted = docs.mapInArrow(_count(size, seen), "state long, rest long, n long").groupBy("state", "rest").agg(F.sum("n").alias("n"))
+        if size > 1:
+            counted = counted.where(F.col("n") >= LEAST_COUNT)
+        counted = counted.select(F.lit(size).cast("byte").alias("size"), "state", "rest", "n")
+        by_size.append(saved(counted.mapInArrow(_keyed, "key long, size byte, state long, rest long, n long"), "grams"))
+        if size < order:
+            seen = docs.sparkSession.sparkContext.broadcast(_bitmap(by_size[-1].where(F.col("n") >= LEAST_COUNT)))
+    grams = reduce(DataFrame.unionByName, by_size)
     total, kinds = (x or 0 for x in grams.where("size = 1").agg(F.sum("n"), F.count("*")).first())
     whole = F.lit(float(max(total, 1)))
     level = grams.where("size = 1").select("key", "size", "n", ((F.col("n") - DISCOUNT) / whole).alias("p"), F.lit(0.0).alias("less"))
@@ -140,6 +158,11 @@ def _bitmap(table: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - _PLACE)
+    return bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
 def _score(shared, order: int):
     names = ["row", "doc_id", "held_out", "n_tokens", "known", "base", "part", "others"]
 
@@ -149,8 +172,7 @@ def _score(shared, order: int):
             sums, others, owners = np.zeros((3, len(ids))), [], np.repeat(np.arange(len(ids)), sizes)
             for _, keys, inside, _ in _grams(sizes, hashes, order):
                 keys, held = keys[inside], owners[inside]
-                place = keys >> np.uint64(64 - _PLACE)
-                maybe = bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+                maybe = _marked(bitmap, keys)
                 keys, held = keys[maybe], held[maybe]
                 at = np.minimum(np.searchsorted(cached, keys), len(cached) - 1) if len(cached) else np.zeros(len(keys), int)
                 hit = cached[at] == keys if len(cached) else np.zeros(len(keys), bool)
