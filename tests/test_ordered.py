@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import ordered
 from tidewater.operators.ordered import CHUNK, OrderedScan
 from tidewater.streaming.runner import stored
 
@@ -32,3 +33,11 @@ def test_only_a_missing_path_counts_as_nothing_stored(spark, tmp_path):
     (tmp_path / "bad" / "part-0.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet|footer|file"):
         stored(spark, str(tmp_path / "bad"))
+
+
+def test_tasks_do_not_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), (F.col("id") % 500).alias("sensor_id"))
+    scan = OrderedScan(rows, ["sensor_id"], ["seq"], rows_per_chunk=1000)
+    by_task = scan.rows.groupBy(F.spark_partition_id()).count()
+    assert by_task.agg(F.max("count")).first()[0] < 1000
