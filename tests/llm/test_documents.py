@@ -264,6 +264,15 @@ def test_bands_do_not_depend_on_other_lines():
     assert [lines.bands([n]).tolist()[0] for n in norms] == lines.bands(norms).tolist()
 
 
+def test_unrelated_lines_seldom_share_a_band():
+    """Lines of the same few made-up words; pairs that meet by chance grow with the square of their number."""
+    draw = random.Random(3)
+    words = ["".join(draw.choice("bdfglmnprst") + draw.choice("aeiou") for _ in range(draw.randrange(1, 4))) for _ in range(300)]
+    keys = lines.bands([" ".join(draw.choices(words, k=40)).encode() for _ in range(5000)])
+    shared = collections.Counter(keys.ravel().tolist()).values()
+    assert sum(n * (n - 1) // 2 for n in shared) < 500
+
+
 def test_lines_with_changed_words_are_found(spark):
     """Nearly all lines that edit distance alone accepts are found, whatever their length."""
     draw = random.Random(8)
