@@ -41,3 +41,10 @@ def test_tasks_do_not_grow_with_the_rows(spark, monkeypatch):
     scan = OrderedScan(rows, ["sensor_id"], ["seq"], rows_per_chunk=1000)
     by_task = scan.rows.groupBy(F.spark_partition_id()).count()
     assert by_task.agg(F.max("count")).first()[0] < 1000
+
+
+def test_a_busy_key_does_not_fill_a_task(spark):
+    rows = spark.range(1_500_000).select(F.lit("a").alias("sensor_id"), F.col("id").alias("seq"))
+    scan = OrderedScan(rows, ["sensor_id"], ["seq"])
+    chunks = scan.rows.groupBy(CHUNK).count()
+    assert chunks.agg(F.max("count")).first()[0] < 2 * ordered.ROWS_PER_TASK

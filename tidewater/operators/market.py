@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import OrderedScan, previous_value
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan, previous_value
 from tidewater.session import materialized
 
 
-def best_prices(requests: DataFrame, offers: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def best_prices(requests: DataFrame, offers: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """``request_id, sellers, best_offer_id, best_seller, best_price`` at the time of each request.
 
     A seller's latest offer of a product replaces its earlier ones. Offers are numbered in order of time within

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import OrderedScan, previous_value
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan, previous_value
 from tidewater.sources.tables import day_start
 
 #: Hours that one row of a filled gap stands for before it is cut into single ones.
@@ -17,7 +17,7 @@ def _hours(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour", F.floor(F.col("ts") / 3600))
 
 
-def hourly_series(readings: DataFrame, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def hourly_series(readings: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """``sensor_id, hour_start, readings, level`` for every hour between a sensor's first and last reading.
 
     ``level`` is the mean of the hour; in hours without readings (``readings`` is 0) it lies on the line between the

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import OrderedScan
+from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan
 
 #: The level that a broken sensor sends.
 FAULT = 2147483647
 
 
-def judged(readings: DataFrame, gauges: DataFrame, jump: int = 10, rows_per_chunk: int = 2_000_000) -> DataFrame:
+def judged(readings: DataFrame, gauges: DataFrame, jump: int = 10, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """``seq, sensor_id, ts, vc, status`` of every reading, delivered twice or not.
 
     ``status`` is the first that applies: ``unknown_sensor`` (not in the registry, letter for letter), ``no_level``,
