@@ -22,6 +22,15 @@ def test_sliding_windows(spark):
     assert got == [(-6, 20), (-4, 40), (-2, 40), (0, 40), (2, 40), (4, 20)]
 
 
+def test_sliding_windows_shuffle_readings_not_windows(spark):
+    rows = [(i, "ab"[i % 2], i, i) for i in range(3580, 3620)]  # windows on both sides of a full hour
+    df = spark.createDataFrame(reading_rows(rows + rows[:5]), READING_SCHEMA).select("seq", "sensor_id", "vc", "arrival_time")
+    out = windows.sliding_totals(df, "arrival_time", 10, 2)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    want = windows.windowed(df.distinct(), F.col("arrival_time"), "10 seconds", windows.count_and_sum(), slide="2 seconds")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_sessions_touching_gaps_merge(spark):
     df = keyed_df(spark)
     for rpc in (1, 1_000_000):

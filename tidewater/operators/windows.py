@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordered import dealt
+
 KEYS = ["sensor_id"]
 
 
@@ -39,6 +41,24 @@ def windowed(df: DataFrame, time: Column, size: str, aggs: Sequence[Column],
                       *[c for c in out.columns if c not in (*keys, "_w")])
 
 
+def sliding_totals(readings: DataFrame, time: str, size: int, slide: int, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Count and sum per key and sliding window of ``size`` seconds; copies of a reading count once.
+
+    The same windows as :func:`windowed` makes, for readings that lie in many windows with few others. Those would be
+    shuffled once for each window. Here they go to the stretch of time in which their windows start, or to both
+    where the windows start in two, and are spread over windows there.
+    """
+    stretch, second = 360 * size, F.unix_seconds(time)
+    first, last = (F.floor((second - size) / slide) + 1) * slide, F.floor(second / slide) * slide
+    stretches = F.array_distinct(F.array(F.floor(first / stretch), F.floor(last / stretch)))
+    rows = dealt(readings.withColumn("_stretch", F.explode(stretches)), readings.count(), *keys, "_stretch").distinct()
+    # Unlike ``window``, a plain explode lets Spark see that the rows are still dealt by stretch.
+    rows = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(slide).cast("long"))))
+    totals = rows.where(F.floor(F.col("_start") / stretch) == F.col("_stretch")).groupBy(*keys, "_stretch", "_start").agg(*count_and_sum())
+    return totals.select(*keys, F.timestamp_seconds("_start").alias("window_start"),
+                         F.timestamp_seconds(F.col("_start") + size).alias("window_end"), "readings", "total_vc")
+
+
 def count_and_sum(value: str = "vc") -> list[Column]:
     """``readings`` and BIGINT ``total_vc``."""
     return [F.count(F.lit(1)).alias("readings"), F.sum(F.col(value).cast("long")).alias("total_vc")]

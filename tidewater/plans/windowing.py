@@ -58,9 +58,8 @@ def format_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s processing-time windows starting every 2 s."""
-    df = distinct_readings(spark, data_dir, COLS)
-    return windows.windowed(df, windows.processing_time(), "10 seconds", windows.count_and_sum(),
-                            slide="2 seconds")
+    readings = raw_readings(spark, data_dir).select("seq", "sensor_id", "vc", "arrival_time")
+    return windows.sliding_totals(readings, "arrival_time", 10, 2)
 
 
 def window_all(spark: SparkSession, data_dir: str) -> DataFrame:
