@@ -14,7 +14,7 @@ _END = 2**63 - 1
 def silence_alerts(batch: DataFrame, known: DataFrame, timeout: int = 21_600, delay: int = 3) -> tuple[DataFrame, DataFrame]:
     """Alerts of one batch of readings, and what to know about each sensor before the next.
 
-    ``batch`` has ``seq, sensor_id, ts, arrival_time``, each seq once and all after earlier batches; ``known`` has the
+    ``batch`` has ``seq, sensor_id, ts, arrival_time``, all after earlier batches (copies change nothing); ``known`` has the
     result for earlier ones: ``sensor_id, last_ts, alerted``. A sensor is silent once the latest event time of all sensors
     less ``delay`` seconds exceeds its own latest, ``last_ts``, by more than ``timeout``. It is reported once for each
     ``last_ts``, at the reading (``alert_seq, alerted_at``) that showed it. The second result may hold several rows a

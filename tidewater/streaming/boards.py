@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.silence import silence_alerts
-from tidewater.session import materialized
 from tidewater.sources import relay
 from tidewater.streaming.merged import MergedTable
 from tidewater.streaming.runner import BATCH_COL, stream_table, trigger_args
@@ -33,19 +32,26 @@ def silence_stream(spark: SparkSession, source: str, out: str, timeout: int = 21
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = materialized(batch, "readings")
+        path = f"{out}/readings/{BATCH_COL}={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch = session.read.schema(batch.schema).parquet(path)
         known = sensors.read(session, before=batch_id)
         if known is None:
             known = session.createDataFrame([], "sensor_id string, last_ts long, alerted boolean, last_seq long")
-        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
         last_seq = known.agg(F.max("last_seq")).first()[0]
-        if None not in (low, last_seq) and low < last_seq:
-            raise ValueError(f"reading {low} came after reading {last_seq} had been processed; feed readings in seq order")
+        if last_seq is not None:
+            # Only readings that are out of order are looked up among earlier ones.
+            seen = session.read.parquet(f"{out}/readings").where(F.col(BATCH_COL) < batch_id).select("seq")
+            late = batch.where(F.col("seq") <= last_seq).join(seen, "seq", "left_anti").agg(F.min("seq")).first()[0]
+            if late is not None:
+                raise ValueError(f"reading {late} came after reading {last_seq} had been processed; feed readings in seq order")
+            batch = batch.where(F.col("seq") > last_seq)
+        high = batch.agg(F.max("seq")).first()[0]
         alerts, state = silence_alerts(batch, known, timeout, delay)
         alerts.write.mode("overwrite").parquet(f"{out}/alerts/{BATCH_COL}={batch_id}")
         sensors.write(state.withColumn("last_seq", F.lit(high if high is not None else last_seq).cast("long")), batch_id)
 
-    rows = stream_table(spark, source, max_files_per_trigger).dropDuplicates(["seq"]).select("seq", "sensor_id", "ts", "arrival_time")
+    rows = stream_table(spark, source, max_files_per_trigger).select("seq", "sensor_id", "ts", "arrival_time")
     return _start(rows, write, out, available_now, interval)
 
 
