@@ -134,3 +134,10 @@ def test_accumulators_are_merged(spark):
         lambda acc, v: F.struct((acc["n"] + v).alias("n"), acc["merged"].alias("merged")),
         lambda a, b: F.struct((a["n"] + b["n"]).alias("n"), (a["merged"] + b["merged"] + 1).alias("merged")), lambda acc: acc)
     assert [tuple(r.result) for r in count.collect()] == [(40, 3)]
+
+
+def test_silence_alerts_do_not_remember_every_reading_in_state(spark, tmp_path):
+    land(spark, f"{tmp_path}/in", [reading_rows([(1, "a", 1, 5), (1, "a", 1, 5), (2, "b", 9 * HOUR, 5)])], READING_SCHEMA)
+    finish(boards.silence_stream(spark, f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/out"))
+    assert [r.alert_seq for r in spark.read.parquet(f"{tmp_path}/out/alerts").collect()] == [2]
+    assert not os.path.exists(f"{tmp_path}/out/_checkpoint/state")
