@@ -43,6 +43,25 @@ def test_tasks_do_not_grow_with_the_rows(spark, monkeypatch):
     assert by_task.agg(F.max("count")).first()[0] < 1000
 
 
+def test_groups_and_attributes_do_not_fill_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 500)
+    rows = spark.range(20_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    known = rows.select("k", (F.col("k") + 1).alias("next")).distinct()
+    scan = OrderedScan(rows, ["k"], ["seq"], rows_per_chunk=500)
+    described = scan.described(known.hint("merge"))
+    groups = scan.grouped(described, ["k", "seq"], [F.min("next").alias("next")], [F.min("next").alias("next")])
+    assert groups.where("next = k + 1").count() == 20_000
+    for rows in described, groups:
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
+
+
+def test_only_keys_of_several_chunks_are_carried(spark):
+    rows = spark.range(2000).select(F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    scan = OrderedScan(rows, ["k"], ["seq"], rows_per_chunk=100)
+    carry = scan.prior_totals(n=(F.count("*"), "sum"))
+    assert scan.split and carry.select(ordered.KEY).distinct().count() == 1
+
+
 def test_a_busy_key_does_not_fill_a_task(spark):
     rows = spark.range(1_500_000).select(F.lit("a").alias("sensor_id"), F.col("id").alias("seq"))
     scan = OrderedScan(rows, ["sensor_id"], ["seq"])

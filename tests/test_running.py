@@ -73,6 +73,17 @@ def test_last_five_at_alert(spark):
         assert got == {2: [20], 4: [5, 15, 26], 5: [20, 20], 6: [5, 15, 26, 26], 8: [15, 26, 26, 3, 30]}
 
 
+@pytest.mark.parametrize("rpc", CHUNKS)
+def test_levels_joined_within_the_scan(spark, rpc):
+    df = keyed_df(spark)
+    levels = spark.createDataFrame([("s1", 20), ("s3", 1)], "sensor_id string, alert_level int")
+    got = running.last_n_when(df, F.col("vc") >= F.col("alert_level"), attributes=levels, rows_per_chunk=rpc)
+    assert {r.seq: r.last5 for r in got.collect()} == {4: [5, 15, 26], 6: [5, 15, 26, 26], 8: [15, 26, 26, 3, 30]}
+    runs = running.runs_at_or_above(df, attributes=levels, rows_per_chunk=rpc)
+    assert sorted((r.sensor_id, r.first_seq, r.last_seq, r.readings, r.peak_vc) for r in runs.collect()) == [
+        ("s1", 4, 6, 2, 26), ("s1", 8, 8, 1, 30)]
+
+
 def test_top_k_per_key_ties_by_seq(spark):
     df = keyed_df(spark)
     got = [tuple(r) for r in running.top_k_per_key(df.dropDuplicates(["seq"]), k=3)

@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from tidewater.operators.ordered import DEFAULT_ROWS_PER_CHUNK, OrderedScan, previous_value
 
 
+def attributes(gauges: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the registry by ``sensor_id``."""
+    return gauges.select(F.col("gauge_id").alias("sensor_id"), *columns)
+
+
 def with_gauge(readings: DataFrame, gauges: DataFrame, *columns: str) -> DataFrame:
     """Inner join readings to gauge attributes; unknown sensors drop out."""
-    g = gauges.select(F.col("gauge_id").alias("sensor_id"), *columns)
-    return readings.join(g, "sensor_id", "inner")
+    return readings.join(attributes(gauges, *columns), "sensor_id", "inner")
 
 
 def daily_report(readings: DataFrame, gauges: DataFrame) -> DataFrame:
@@ -61,11 +65,10 @@ def orphan_ids(readings: DataFrame, gauges: DataFrame) -> DataFrame:
 def reporting_gaps(readings: DataFrame, gauges: DataFrame, factor: int = 3,
                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Consecutive readings of a gauge (ts, then seq order) further apart than ``factor`` x its interval."""
-    rows = with_gauge(readings.select("seq", "sensor_id", "ts"), gauges, "report_interval_s").where(
-        F.col("report_interval_s").isNotNull())
-    scan = OrderedScan(rows, ["sensor_id"], ["ts", "seq"], position="ts", distinct_on="seq",
-                       rows_per_chunk=rows_per_chunk)
-    with_prev = scan.attach(scan.prior_rows(1, ["ts"]))
+    scan = OrderedScan(readings.select("seq", "sensor_id", "ts"), ["sensor_id"], ["ts", "seq"], position="ts",
+                       distinct_on="seq", rows_per_chunk=rows_per_chunk)
+    intervals = attributes(gauges, "report_interval_s").where(F.col("report_interval_s").isNotNull())
+    with_prev = scan.described(intervals, scan.attach(scan.prior_rows(1, ["ts"])), "inner")
     prev_ts = previous_value(scan, with_prev, "ts")
     out = with_prev.withColumn("gap_start_ts", prev_ts)
     out = OrderedScan.finish(out).where(
@@ -74,12 +77,6 @@ def reporting_gaps(readings: DataFrame, gauges: DataFrame, factor: int = 3,
                       (F.col("ts") - F.col("gap_start_ts")).alias("gap_s"))
 
 
-def alert_levels(readings: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Readings with their gauge's alert level (null for unknown gauges)."""
-    g = gauges.select(F.col("gauge_id").alias("sensor_id"), "alert_level")
-    return readings.join(g, "sensor_id", "left")
-
-
 # Characters that stand in for "-" in hand-typed or re-encoded gauge codes:
 # hyphen, non-breaking hyphen, figure dash, en dash, em dash, minus sign.
 DASH_VARIANTS = "‐‑‒–—−"
