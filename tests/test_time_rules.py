@@ -39,6 +39,16 @@ def test_sessions_touching_gaps_merge(spark):
         assert got == [("s1", 1, 14, 72), ("s1", 15, 21, 33), ("s2", 2, 10, 40)]
 
 
+def test_parts_of_sessions_add_up(spark):
+    df = keyed_df(spark)
+    gaps = spark.createDataFrame([("s1", 5), ("s2", 2)], "sensor_id string, gap int")
+    for rpc in (1, 2, 1_000_000):
+        out = sessions.sessions(df, F.col("ts"), F.col("gap"), windows.count_and_sum(), rows_per_chunk=rpc,
+                                merged=windows.summed_parts(), attributes=gaps)
+        got = sorted((r.sensor_id, r.session_start, r.session_end, r.readings, r.total_vc) for r in out.collect())
+        assert got == [("s1", 1, 14, 4, 72), ("s1", 15, 21, 2, 33), ("s2", 2, 4, 1, 20), ("s2", 5, 7, 1, 20)]
+
+
 def test_late_data_statuses(spark):
     # One key, 5 s windows, 3 s delay, 5 s lateness; arrivals in seq order.
     ts = [1, 4, 7, 8, 2, 12, 3, 13, 4, 9]

@@ -64,6 +64,11 @@ def count_and_sum(value: str = "vc") -> list[Column]:
     return [F.count(F.lit(1)).alias("readings"), F.sum(F.col(value).cast("long")).alias("total_vc")]
 
 
+def summed_parts() -> list[Column]:
+    """The :func:`count_and_sum` of a group from those of its parts."""
+    return [F.sum(c).alias(c) for c in ("readings", "total_vc")]
+
+
 def reduce_window(df: DataFrame, time: Column, size: str, keys: Sequence[str] = KEYS) -> DataFrame:
     """Fold a window into one reading: the last-arrived ``ts`` (largest seq) and the summed level."""
     return windowed(df, time, size, [F.max_by("ts", "seq").alias("ts"),

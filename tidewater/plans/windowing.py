@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.formatting import window_report_line
 from tidewater.operators import running, sessions, windows
+from tidewater.operators.registry import attributes
 from tidewater.plans.common import distinct_readings, gauges, prepare, raw_readings
 from tidewater.session import job_dir
 from tidewater.streaming import closing
@@ -76,7 +77,7 @@ def session_fixed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processing-time sessions split by more than 5 s without a reading."""
     df = raw_readings(spark, data_dir).select(*COLS)
     out = sessions.sessions(df, F.unix_micros("arrival_time"), F.lit(5_000_000),
-                            windows.count_and_sum())
+                            windows.count_and_sum(), merged=windows.summed_parts())
     return out.select("sensor_id", F.timestamp_micros("session_start").alias("session_start"),
                       F.timestamp_micros("session_end").alias("session_end"), "readings", "total_vc")
 
@@ -84,17 +85,16 @@ def session_fixed_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_time_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time activity periods broken by six hours without readings."""
     df = raw_readings(spark, data_dir).select("seq", "sensor_id", "ts", "vc")
-    out = sessions.sessions(df, F.col("ts"), F.lit(21_600), windows.count_and_sum())
+    out = sessions.sessions(df, F.col("ts"), F.lit(21_600), windows.count_and_sum(), merged=windows.summed_parts())
     return out.select("sensor_id", "session_start", "session_end", "readings", "total_vc")
 
 
 def session_dynamic_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time sessions whose gap is three times the gauge's reporting interval (900 s if unknown)."""
     df = raw_readings(spark, data_dir).select("seq", "sensor_id", "ts", "vc")
-    g = gauges(spark, data_dir).select(F.col("gauge_id").alias("sensor_id"), "report_interval_s")
-    df = df.join(g, "sensor_id", "left")
     gap = F.coalesce(F.col("report_interval_s").cast("long") * 3, F.lit(900))
-    out = sessions.sessions(df, F.col("ts"), gap, windows.count_and_sum())
+    out = sessions.sessions(df, F.col("ts"), gap, windows.count_and_sum(), merged=windows.summed_parts(),
+                            attributes=attributes(gauges(spark, data_dir), "report_interval_s"))
     return out.select("sensor_id", "session_start", "session_end", "readings", "total_vc")
 
 
